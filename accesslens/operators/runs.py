@@ -141,7 +141,7 @@ def achieved_rate(results: DataFrame, every: int = 1000) -> DataFrame:
                         (F.col("t1") - F.col("t0")).alias("elapsed_seconds"), F.lit(True).alias("is_final"))
     both = checkpoints.unionByName(final)
     rate = F.when(F.col("elapsed_seconds") != 0,
-                  F.floor(F.col("requests") * 100 / F.col("elapsed_seconds")) / F.lit(100.0))
+                  F.expr("(requests * 100) div elapsed_seconds") / F.lit(100.0))
     return both.select("run_id", "architecture", F.col("requests").cast("long"),
                        F.col("elapsed_seconds").cast("long"), rate.cast("double").alias("rate"), "is_final")
 
