@@ -61,12 +61,24 @@ def duck_rows(con, sql: str) -> list:
     return [tuple(r) for r in rows]
 
 
-def diff(spark_df, con, sql: str, digits: int = 9, show: int = 3) -> str:
-    """'' when equal as multisets of rows; else a short description."""
-    a = normalize(spark_rows(spark_df), digits)
-    b = normalize(duck_rows(con, sql), digits)
-    if a == b:
-        return ""
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return x == y or abs(x - y) <= rel * max(abs(x), abs(y))
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    return x == y
+
+
+def diff(spark_df, con, sql: str, rel: float = 1e-9, show: int = 3) -> str:
+    """'' when equal as multisets of rows (floats within ``rel``); else a short description."""
+    a = normalize(spark_rows(spark_df), 17)
+    b = normalize(duck_rows(con, sql), 17)
+    if len(a) == len(b):
+        # Sort on a coarse rounding so rows that differ only by float noise line up.
+        key = lambda r: tuple((x is None, str(_norm_value(x, 6) if isinstance(x, float) else x)) for x in r)
+        a, b = sorted(a, key=key), sorted(b, key=key)
+        if all(_close(x, y, rel) for x, y in zip(a, b)):
+            return ""
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:show]
     only_b = [r for r in b if r not in sa][:show]
