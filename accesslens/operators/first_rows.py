@@ -22,15 +22,21 @@ def _cutoff(df: DataFrame, bucket: Column, need: int):
     """(cutoff bucket, rows in earlier buckets) where the running count reaches ``need``.
 
     Returns ``(None, total)`` when the table holds fewer than ``need`` rows.
+    One job: the per-bucket counts are small, and their running sum is
+    taken over them alone.
     """
     counts = df.groupBy(bucket.alias("b")).count()
     running = counts.withColumn(
         "cum", F.sum("count").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, 0)))
-    hit = running.filter(F.col("cum") >= need).orderBy("b").limit(1).collect()
-    if hit:
-        return hit[0]["b"], hit[0]["cum"] - hit[0]["count"]
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    return None, total
+    hit = running.filter((F.col("cum") >= need) & (F.col("cum") - F.col("count") < need)).select(
+        "b", "cum", "count").unionByName(
+        running.orderBy(F.col("b").desc()).limit(1).select(
+            F.lit(None).cast(counts.schema["b"].dataType).alias("b"), "cum",
+            F.lit(0).cast("long").alias("count"))).collect()
+    for row in hit:
+        if row["b"] is not None:
+            return row["b"], row["cum"] - row["count"]
+    return None, (hit[0]["cum"] if hit else 0)
 
 
 def first_rows(df: DataFrame, levels: list[Column], order: list[str], n: int) -> DataFrame:

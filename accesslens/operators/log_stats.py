@@ -3,6 +3,7 @@ per-minute rollups of traffic, per URL path and per client address."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,17 +87,20 @@ def ingestion_slice(logs: DataFrame, offset: int = 2, limit: int | None = 1_000_
     """The earliest-ingested rows: order by ingestion time, then time, then
     record id; skip ``offset`` rows and keep ``limit`` (all when None).
 
-    Returns record_id, time, ingestion_time and latency_seconds.
+    Returns record_id, time, ingestion_time and latency_seconds.  The
+    three-column input is persisted once, since finding the slice's
+    boundary takes a few small passes over it.
     """
-    rows = _latency_input(logs)
+    rows = _latency_input(logs).persist(StorageLevel.MEMORY_AND_DISK)
     if limit is None:
         chosen = rows
+        head = first_rows(rows, _slice_levels(), _SLICE_ORDER, offset) if offset > 0 else None
     else:
         chosen = first_rows(rows, _slice_levels(), _SLICE_ORDER, offset + limit)
-    if offset > 0:
-        skipped = first_rows(rows, _slice_levels(), _SLICE_ORDER, offset).select("record_id")
+        head = chosen.orderBy(*_SLICE_ORDER).limit(offset) if offset > 0 else None
+    if head is not None:
         # At most ``offset`` rows: a proven bound, so broadcasting is safe.
-        chosen = chosen.join(F.broadcast(skipped), "record_id", "left_anti")
+        chosen = chosen.join(F.broadcast(head.select("record_id")), "record_id", "left_anti")
     return chosen.select("record_id", "time", "ingestion_time",
                          latency_seconds().alias("latency_seconds"))
 
