@@ -4,11 +4,11 @@ A series is a metric with its full label set.  Range queries are evaluated
 at steps that are multiples of ``step`` since the epoch, between the
 earliest and latest sample time of the input.
 
-All operators partition by series once: a window ordered by time finds each
-sample's neighbours (dropping exact copies on the way), each sample is then
-expanded to the few steps whose range holds it, and the per-step aggregate
-is grouped by series and step, which the window's partitioning already
-satisfies, so no second shuffle happens.
+A window ordered by time finds each sample's neighbours (dropping exact
+copies on the way); it is partitioned by series and hour so that a dense
+series is not one task.  Each sample is then expanded to the few steps
+whose range holds it (range / step rows) and aggregated per series and
+step, combined map-side before its shuffle.
 """
 
 from __future__ import annotations
@@ -47,41 +47,54 @@ def scale_series(series: DataFrame, factor: float) -> DataFrame:
     return series.withColumn("value", F.col("value") * F.lit(float(factor)))
 
 
-def _step_bounds(samples: DataFrame, step_us: int) -> tuple[Column, Column]:
-    """First and last step (microseconds) inside [earliest ts, latest ts]."""
-    bounds = samples.agg(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi"))
-    lo = bounds.select(F.expr(f"CAST(ceil(lo / {step_us}D) AS BIGINT) * {step_us}")).scalar()
-    hi = bounds.select(F.expr(f"CAST(floor(hi / {step_us}D) AS BIGINT) * {step_us}")).scalar()
-    return lo, hi
+def _step_bounds(samples: DataFrame, step_us: int) -> tuple[int, int]:
+    """First and last step (microseconds) inside [earliest ts, latest ts].
+
+    One small aggregate, read once; an empty input gives an empty range.
+    """
+    row = samples.agg(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return 0, -1
+    return -(-row["lo"] // step_us) * step_us, (row["hi"] // step_us) * step_us
 
 
-def _with_neighbours(samples: DataFrame) -> DataFrame:
+def _with_neighbours(samples: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Distinct samples with the previous value and next time of their series.
 
-    Exact copies share (series, ts) and are dropped first; both windows use
-    the same partitioning and order, so they share one shuffle and sort.
+    Exact copies share (series, ts) and are dropped first.  The window is
+    partitioned by series and time bucket, so one long, dense series is
+    spread over many tasks; the neighbours of a bucket's first and last
+    samples come from a small per-bucket summary (first and last sample of
+    each series and bucket) and its own window over buckets.
     """
-    w = Window.partitionBy(*SERIES).orderBy("us")
-    s = samples.select(*SERIES, F.unix_micros("ts").alias("us"), "value")
+    keys = SERIES + ["bucket"]
+    w = Window.partitionBy(*keys).orderBy("us")
+    s = samples.select(*SERIES, F.unix_micros("ts").alias("us"), "value").withColumn(
+        "bucket", F.floor(F.col("us") / F.lit(bucket_seconds * _US)).cast("long"))
     s = s.withColumn("_p", F.lag("us").over(w)).filter(
         F.col("_p").isNull() | (F.col("_p") != F.col("us"))).drop("_p")
-    return s.select(
+    s = s.select(*keys, "us", "value",
+                 F.lag("value").over(w).alias("prev_value"), F.lead("us").over(w).alias("next_us"))
+    edges = s.groupBy(*keys).agg(F.min("us").alias("first_us"), F.max_by("value", "us").alias("last_value"))
+    wb = Window.partitionBy(*SERIES).orderBy("bucket")
+    edges = edges.select(*keys, F.lag("last_value").over(wb).alias("before_value"),
+                         F.lead("first_us").over(wb).alias("after_us"))
+    return s.join(edges, keys, "left").select(
         *SERIES, "us", "value",
-        F.lag("value").over(w).alias("prev_value"),
-        F.lead("us").over(w).alias("next_us"),
-    )
+        F.coalesce(F.col("prev_value"), F.col("before_value")).alias("prev_value"),
+        F.coalesce(F.col("next_us"), F.col("after_us")).alias("next_us"))
 
 
-def _explode_steps(df: DataFrame, first: Column, last: Column, lo: Column, hi: Column,
+def _explode_steps(df: DataFrame, first: Column, last: Column, lo: int, hi: int,
                    step_us: int) -> DataFrame:
-    first = F.greatest(first, lo)
-    last = F.least(last, hi)
+    first = F.greatest(first, F.lit(lo))
+    last = F.least(last, F.lit(hi))
     steps = F.when(first <= last, F.sequence(first, last, F.lit(step_us).cast("long")))
     return df.withColumn("t", F.explode(steps))
 
 
 def counter_rate(samples: DataFrame, range_seconds: int = 60, step_seconds: int = 15,
-                 keep_metric: bool = True) -> DataFrame:
+                 keep_metric: bool = True, bucket_seconds: int = 3600) -> DataFrame:
     """Per-second increase of each counter over ``(t - range, t]`` at every step.
 
     With ``n >= 2`` samples from ``(t0, v0)`` to ``(t1, v1)`` in the range:
@@ -93,7 +106,7 @@ def counter_rate(samples: DataFrame, range_seconds: int = 60, step_seconds: int
     """
     r_us, step_us = range_seconds * _US, step_seconds * _US
     lo, hi = _step_bounds(samples, step_us)
-    s = _with_neighbours(samples).withColumn(
+    s = _with_neighbours(samples, bucket_seconds).withColumn(
         "reset", F.when(F.col("value") < F.col("prev_value"), F.col("prev_value")).otherwise(F.lit(0.0)))
     first = F.expr(f"CAST(ceil(us / {step_us}D) AS BIGINT) * {step_us}")
     last = F.expr(f"CAST(floor((us + {r_us} - 1) / {step_us}D) AS BIGINT) * {step_us}")
@@ -118,7 +131,7 @@ def counter_rate(samples: DataFrame, range_seconds: int = 60, step_seconds: int
 
 
 def sample_at_steps(samples: DataFrame, lookback_seconds: int = 300, step_seconds: int = 15,
-                    keep_metric: bool = True) -> DataFrame:
+                    keep_metric: bool = True, bucket_seconds: int = 3600) -> DataFrame:
     """Each series' latest sample at every step, looking back ``lookback`` seconds.
 
     A sample at ``ts`` answers the steps ``t`` with ``ts <= t < ts +
@@ -127,7 +140,7 @@ def sample_at_steps(samples: DataFrame, lookback_seconds: int = 300, step_second
     """
     lb_us, step_us = lookback_seconds * _US, step_seconds * _US
     lo, hi = _step_bounds(samples, step_us)
-    s = _with_neighbours(samples)
+    s = _with_neighbours(samples, bucket_seconds)
     end = F.least(F.coalesce(F.col("next_us"), F.col("us") + F.lit(lb_us)), F.col("us") + F.lit(lb_us))
     first = F.expr(f"CAST(ceil(us / {step_us}D) AS BIGINT) * {step_us}")
     last = F.floor((end - 1) / F.lit(float(step_us))).cast("long") * F.lit(step_us)

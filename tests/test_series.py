@@ -102,3 +102,14 @@ def test_rate_plan_shuffles_once_per_series(spark):
     df = samples(spark, RATE_SERIES)
     plan = counter_rate(df)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
+
+
+def test_time_buckets_do_not_change_results(spark):
+    import os
+    from tests.conftest import data_dir
+    df = spark.read.parquet(os.path.join(data_dir("sf0.001"), "metric_samples.parquet"))
+    for op in (counter_rate, sample_at_steps):
+        wide = op(df, 60, 15, bucket_seconds=3600)
+        narrow = op(df, 60, 15, bucket_seconds=7)
+        assert wide.count() == narrow.count() > 0
+        assert wide.exceptAll(narrow).count() == 0
