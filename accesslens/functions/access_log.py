@@ -65,25 +65,48 @@ def exact_groups(line: Column, groups: Column) -> Column:
         F.array(*[F.regexp_extract(line, LINE_PATTERN, i) for i in range(1, 10)]))
 
 
+# Month abbreviations as the log writes them, matched case-insensitively.
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
+
+def _month_number(text: Column) -> Column:
+    months = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
+    return months[F.lower(text)]
+
+
+def _digits(time_text: Column, pos: int, length: int) -> Column:
+    return F.substring(time_text, pos, length).cast("int")
+
+
 def wall_clock_time(time_text: Column) -> Column:
     """The shown clock of ``dd/MMM/yyyy:HH:mm:ss +zzzz``, offset dropped.
 
-    The result is the timestamp whose UTC reading equals the written clock,
-    independent of the session time zone.
+    The shape is checked by a pattern, so every field sits at a fixed
+    position and the timestamp is assembled arithmetically; impossible
+    dates and times give NULL.  The result reads in UTC as the written
+    clock, independent of the session time zone.
     """
-    clock = F.substring(time_text, 1, 20)
+    second = _digits(time_text, 19, 2)
     return F.when(
-        time_text.rlike(TIME_SHAPE),
-        F.try_to_timestamp(F.concat(clock, F.lit("+0000")), F.lit("dd/MMM/yyyy:HH:mm:ssZ")),
+        time_text.rlike(TIME_SHAPE) & (second < 60),
+        F.try_make_timestamp(_digits(time_text, 8, 4), _month_number(F.substring(time_text, 4, 3)),
+                             _digits(time_text, 1, 2), _digits(time_text, 13, 2), _digits(time_text, 16, 2),
+                             second, F.lit("UTC")),
     )
 
 
+def offset_minutes(time_text: Column) -> Column:
+    """The written zone offset in minutes, NULL unless hours <= 23 and minutes <= 59."""
+    hours, minutes = _digits(time_text, 23, 2), _digits(time_text, 25, 2)
+    sign = F.when(F.substring(time_text, 22, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    return F.when((hours <= 23) & (minutes <= 59), sign * (hours * 60 + minutes))
+
+
 def utc_time(time_text: Column) -> Column:
     """The instant of ``dd/MMM/yyyy:HH:mm:ss +zzzz`` with the offset applied."""
-    return F.when(
-        time_text.rlike(TIME_SHAPE),
-        F.try_to_timestamp(time_text, F.lit("dd/MMM/yyyy:HH:mm:ss Z")),
-    )
+    wall = wall_clock_time(time_text)
+    shift = offset_minutes(time_text).cast("long") * F.lit(60_000_000)
+    return F.timestamp_micros(F.unix_micros(wall) - shift)
 
 
 def split_target(target: Column) -> tuple[Column, Column]:

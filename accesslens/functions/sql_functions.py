@@ -9,39 +9,47 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from accesslens.functions.access_log import LINE_PATTERN, TIME_SHAPE
+from accesslens.functions.access_log import LINE_PATTERN, MONTHS, TIME_SHAPE
 
 
 def _parse_log_body() -> str:
+    """SQL text of ``parse_log``: one regex pass splits a matching line into
+    its groups, bound once to a lambda variable ``g``."""
     pat = f"r'{LINE_PATTERN}'"
     shape = f"r'{TIME_SHAPE}'"
+    groups = "\\u0000".join(f"${i}" for i in range(1, 10))
+    packed = f"split(regexp_replace(line, r'{LINE_PATTERN}[\\s\\S]*', '{groups}'), '\\u0000', -1)"
+    exact = "array(" + ", ".join(f"regexp_extract(line, {pat}, {i})" for i in range(1, 10)) + ")"
+    parts = f"CASE WHEN size({packed}) = 9 THEN {packed} ELSE {exact} END"
+    months = "map(" + ", ".join(f"'{m}', {i + 1}" for i, m in enumerate(MONTHS)) + ")"
 
-    def grp(i: int) -> str:
-        return f"regexp_extract(line, {pat}, {i})"
+    def num(pos: int, length: int) -> str:
+        return f"CAST(substring(g[1], {pos}, {length}) AS INT)"
 
-    clock = f"try_to_timestamp(substring({grp(2)}, 1, 20), 'dd/MMM/yyyy:HH:mm:ss')"
-    target = grp(5)
-    url = f"CASE WHEN instr({target}, '?') > 0 THEN substring_index({target}, '?', 1) ELSE {target} END"
-    param = (f"CASE WHEN instr({target}, '?') > 0 THEN substr({target}, instr({target}, '?') + 1) "
-             f"ELSE '-' END")
+    clock = (f"try_make_timestamp({num(8, 4)}, {months}[lower(substring(g[1], 4, 3))], {num(1, 2)}, "
+             f"{num(13, 2)}, {num(16, 2)}, {num(19, 2)}, 'UTC')")
+    shown = (f"format_string('%04d-%02d-%02d %s', {num(8, 4)}, {months}[lower(substring(g[1], 4, 3))], "
+             f"{num(1, 2)}, substring(g[1], 13, 8))")
+    url = "CASE WHEN instr(g[4], '?') > 0 THEN substring_index(g[4], '?', 1) ELSE g[4] END"
+    param = "CASE WHEN instr(g[4], '?') > 0 THEN substr(g[4], instr(g[4], '?') + 1) ELSE '-' END"
     entries = [
-        ("ip", grp(1)),
-        ("time", f"date_format({clock}, 'yyyy-MM-dd HH:mm:ss')"),
-        ("method", grp(4)),
+        ("ip", "g[0]"),
+        ("time", shown),
+        ("method", "g[3]"),
         ("url", url),
         ("param", param),
-        ("protocol", grp(6)),
-        ("responseTime", grp(3)),
-        ("responseCode", grp(7)),
-        ("responseByte", grp(8)),
-        ("user-agent", grp(9)),
+        ("protocol", "g[5]"),
+        ("responseTime", "g[2]"),
+        ("responseCode", "g[6]"),
+        ("responseByte", "g[7]"),
+        ("user-agent", "g[8]"),
     ]
     body = ", ".join(f"'{k}', {v}" for k, v in entries)
-    return (
-        f"CASE WHEN coalesce(line RLIKE {pat}, false) "
-        f"AND {grp(2)} RLIKE {shape} AND {clock} IS NOT NULL "
-        f"THEN map({body}) ELSE CAST(map() AS MAP<STRING, STRING>) END"
-    )
+    per_line = (f"CASE WHEN g[1] RLIKE {shape} AND {num(19, 2)} < 60 AND {clock} IS NOT NULL "
+                f"THEN map({body}) ELSE CAST(map() AS MAP<STRING, STRING>) END")
+    return (f"CASE WHEN coalesce(line RLIKE {pat}, false) "
+            f"THEN element_at(transform(array({parts}), g -> {per_line}), 1) "
+            f"ELSE CAST(map() AS MAP<STRING, STRING>) END")
 
 
 def register_sql_functions(spark: SparkSession) -> None:

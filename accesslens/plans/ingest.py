@@ -83,17 +83,20 @@ def rollup_tables_refresh(logs: DataFrame, out_path: str, days: list | None = No
     dates recomputed replace their stored rows, so late rows are repaired,
     other dates are untouched and a rerun is idempotent.  Passing only the
     dates that received late rows reads just those partitions of a
-    date-partitioned log table.
+    date-partitioned log table.  All three rollups come from one grouping-
+    sets aggregate, so the log table is read once; the small aggregate is
+    persisted for the three writes.
     """
+    from accesslens.streaming.rollups import minute_rollups, split_rollups
+
     if days is not None:
         logs = logs.filter(F.to_date("time").isin(list(days)))
-    with_date = {
-        "web": web_log_stats_1m(logs),
-        "interface": interface_stats_1m(logs),
-        "ip": ip_stats_1m(logs),
-    }
-    for name, df in with_date.items():
-        _write_partitions(df.withColumn("date", F.to_date("timestamp")), f"{out_path}/{name}", ["date"])
+    agg = minute_rollups(logs).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, df in split_rollups(agg).items():
+            _write_partitions(df.withColumn("date", F.to_date("timestamp")), f"{out_path}/{name}", ["date"])
+    finally:
+        agg.unpersist()
 
 
 def read_rollups_long(spark, out_path: str) -> DataFrame:

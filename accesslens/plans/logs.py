@@ -8,13 +8,13 @@ from accesslens.functions.sql_functions import register_sql_functions
 from accesslens.operators import access_logs as ops
 from accesslens.operators import log_stats
 from accesslens.plans import ingest
-from accesslens.session import new_work_path, use_utc
+from accesslens.session import new_work_path, spread_small_input, use_utc
 from accesslens.sources.tables import read_table
 
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base, "access_records")
+    return spread_small_input(read_table(spark, base, "access_records"))
 
 
 def _logs(spark: SparkSession, base: str) -> DataFrame:
