@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.operators import changes, entities
+from accesslens.plans import replay
 from accesslens.session import new_work_path, use_utc
 from accesslens.sources.tables import read_table
 
@@ -148,3 +149,10 @@ def delete_addresses(spark: SparkSession, base: str) -> DataFrame:
     return _apply(spark, "delete-addresses", changes.delete_addresses(
         _t(spark, base, "api_requests"), _t(spark, base, "users"), _t(spark, base, "contacts"),
         _t(spark, base, "addresses")))
+
+
+def apply_api_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Replay the whole request log; write the final users, contacts and addresses."""
+    return _apply(spark, "api-replay", replay.apply_api_requests(
+        _t(spark, base, "api_requests"), _t(spark, base, "users"), _t(spark, base, "contacts"),
+        _t(spark, base, "addresses")))
