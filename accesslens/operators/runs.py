@@ -203,9 +203,11 @@ def overlay_runs(stats: DataFrame, db: DataFrame, timings: DataFrame,
         "architecture", "run_id", F.lit("dashboard_load_ms").alias("measure"),
         F.col("dashboard_id").alias("series"), "timestamp", F.col("load_time_ms").cast("double").alias("value")))
     rows = reduce(DataFrame.unionByName, parts).filter(F.col("value").isNotNull())
-    both = rows.groupBy("measure").agg(F.countDistinct("architecture").alias("k")).filter(
-        F.col("k") >= 2).select("measure")
-    return (rows.join(both, "measure", "left_semi").join(t0, ["architecture", "run_id"])
+    # The measures are the five named above, so the list of those with
+    # values on both sides is a bounded handful of names.
+    both = [r["measure"] for r in rows.groupBy("measure").agg(
+        F.countDistinct("architecture").alias("k")).filter(F.col("k") >= 2).collect()]
+    return (rows.filter(F.col("measure").isin(both)).join(t0, ["architecture", "run_id"])
             .select("architecture", "run_id", "measure", "series",
                     (F.col("timestamp") - F.col("t0")).alias("elapsed_seconds"), "value"))
 
