@@ -230,3 +230,51 @@ def entity_orphans(users: DataFrame, contacts: DataFrame, addresses: DataFrame)
                                    "left_anti").select(
         F.lit("addresses").alias("table_name"), "id", F.col("contact_id").alias("parent_id"))
     return bad_contacts.unionByName(bad_addresses)
+
+
+def export_addresses(addresses: DataFrame) -> DataFrame:
+    """Public view of addresses, without the contact key."""
+    return addresses.select(*ADDRESS_VIEW)
+
+
+def export_user_tokens(users: DataFrame) -> DataFrame:
+    """The token view of users (the login response): id and token, '' as NULL."""
+    return users.select("id", F.nullif(F.col("token"), F.lit("")).alias("token"))
+
+
+_VIEWS = {"users": export_users, "contacts": export_contacts, "addresses": export_addresses,
+          "tokens": export_user_tokens}
+
+
+def export_json(df: DataFrame, kind: str) -> DataFrame:
+    """``id, json``: each row's public view as a JSON object.
+
+    NULL fields (empty user names, zero times, empty tokens) are left out
+    of the object, as the service omits empty fields.
+    """
+    view = _VIEWS[kind](df)
+    return view.select("id", F.to_json(F.struct(*[c for c in view.columns if c != "id" or kind != "tokens"]))
+                       .alias("json"))
+
+
+def lookup_by_id(requests: DataFrame, table: DataFrame, request_key: str, table_key: str = "id",
+                 prefix: str = "found_") -> DataFrame:
+    """Requests with the row of ``table`` whose key equals ``request_key`` (or NULLs).
+
+    ``found`` tells whether the row exists; for an existence test alone use
+    :func:`rows_present` or :func:`rows_missing`, which are semi and anti
+    joins and carry no table columns.
+    """
+    right = table.select(*[F.col(c).alias(prefix + c) for c in table.columns])
+    joined = requests.join(right, requests[request_key] == right[prefix + table_key], "left")
+    return joined.withColumn("found", F.col(prefix + table_key).isNotNull())
+
+
+def rows_present(requests: DataFrame, table: DataFrame, request_key: str, table_key: str = "id") -> DataFrame:
+    """Requests whose key exists in ``table``."""
+    return requests.join(table.select(F.col(table_key).alias(request_key)).distinct(), request_key, "left_semi")
+
+
+def rows_missing(requests: DataFrame, table: DataFrame, request_key: str, table_key: str = "id") -> DataFrame:
+    """Requests whose key does not exist in ``table``."""
+    return requests.join(table.select(F.col(table_key).alias(request_key)).distinct(), request_key, "left_anti")

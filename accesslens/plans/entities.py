@@ -79,6 +79,11 @@ def export_contacts(spark: SparkSession, base: str) -> DataFrame:
     return entities.export_contacts(_t(spark, base, "contacts"))
 
 
+def export_addresses(spark: SparkSession, base: str) -> DataFrame:
+    """Public view of every address."""
+    return entities.export_addresses(_t(spark, base, "addresses"))
+
+
 def entity_orphans(spark: SparkSession, base: str) -> DataFrame:
     """Contacts and addresses whose parent row is missing."""
     return entities.entity_orphans(_t(spark, base, "users"), _t(spark, base, "contacts"),

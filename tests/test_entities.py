@@ -190,3 +190,24 @@ def test_validation_rules(spark):
     assert got == {1: ["email:email", "first_name:required", "phone:max"],
                    2: ["address_id:required", "contact_id:uuid", "postal_code:max"],
                    3: ["page:min"]}
+
+
+def test_json_views_omit_empty_fields(spark):
+    import json
+    users, contacts, addresses = state(spark)
+    views = {r["id"]: json.loads(r["json"]) for r in entities.export_json(users, "users").collect()}
+    assert views["u2"] == {"id": "u2", "created_at": 1, "updated_at": 1}
+    assert "password" not in views["u1"] and "token" not in views["u1"]
+    tokens = {r["id"]: json.loads(r["json"]) for r in entities.export_json(users, "tokens").collect()}
+    assert tokens == {"u1": {"token": TOK1}, "u2": {}}
+    addr = entities.export_json(addresses, "addresses").first()
+    assert "contact_id" not in json.loads(addr["json"])
+
+
+def test_lookup_by_id(spark):
+    users, contacts, _ = state(spark)
+    r = reqs(spark, [(1, "get_contact", dict(contact_id=cid(1))), (2, "get_contact", dict(contact_id="x"))])
+    found = {x["seq"]: x["found"] for x in entities.lookup_by_id(r, contacts, "contact_id").collect()}
+    assert found == {1: True, 2: False}
+    assert [x["seq"] for x in entities.rows_present(r, contacts, "contact_id").collect()] == [1]
+    assert [x["seq"] for x in entities.rows_missing(r, contacts, "contact_id").collect()] == [2]
