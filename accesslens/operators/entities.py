@@ -20,6 +20,9 @@ OK, INVALID, NOT_FOUND, CONFLICT, UNAUTHORIZED = "ok", "invalid", "not_found", "
 # Actions that carry no token: the caller is named in the body.
 UNAUTHENTICATED_ACTIONS = ("register", "login")
 
+# Sub-groups a search's matches are ranked in before the page is cut.
+SEARCH_SALTS = 16
+
 # Search filter limits (characters).
 SEARCH_LIMITS = {"name": 100, "email": 200, "phone": 20}
 
@@ -187,8 +190,16 @@ def contact_search_pages(requests: DataFrame, users: DataFrame, contacts: DataFr
     matches = search_matches(searches, contacts)
     totals = matches.groupBy("seq").agg(F.count(F.lit(1)).alias("total_item"))
     sized = matches.join(searches.select("seq", "page", "size"), "seq")
+    # Rank within hash-salted sub-groups first: an id among the first
+    # page * size of its search is also among the first page * size of its
+    # sub-group, so the candidates are exact and a search matching a huge
+    # number of contacts is sorted by many tasks, not one.
+    keep = F.col("page") * F.col("size")
+    salted = sized.withColumn("salt", F.pmod(F.xxhash64("contact_id"), F.lit(SEARCH_SALTS)))
+    w_salt = Window.partitionBy("seq", "salt").orderBy("contact_id")
+    candidates = salted.withColumn("r", F.row_number().over(w_salt)).filter(F.col("r") <= keep)
     w = Window.partitionBy("seq").orderBy("contact_id")
-    ranked = sized.withColumn("rn", F.row_number().over(w))
+    ranked = candidates.withColumn("rn", F.row_number().over(w))
     lo = (F.col("page") - 1) * F.col("size")
     pages = (ranked.filter((F.col("rn") > lo) & (F.col("rn") <= lo + F.col("size")))
              .groupBy("seq").agg(F.sort_array(F.collect_list("contact_id")).alias("ids")))
