@@ -1,6 +1,5 @@
 """Benchmark-run cleaning, tagging, comparisons and rates on made-up samples."""
 
-import pytest
 
 from accesslens.operators.runs import (achieved_rate, classify_components, clean_container_stats,
                                        compare_means, overlay_runs, write_throughput)
