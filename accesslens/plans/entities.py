@@ -13,6 +13,7 @@ from accesslens.operators import changes, entities
 from accesslens.plans import replay
 from accesslens.session import new_work_path, use_utc
 from accesslens.sources.tables import read_table
+from accesslens.sources.versioned import append_version, new_version
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -20,8 +21,8 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
-def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def _write(df: DataFrame, path: str, version: str) -> None:
+    append_version(df, path, version=version)
 
 
 def resolve_tokens(spark: SparkSession, base: str) -> DataFrame:
@@ -93,8 +94,9 @@ def entity_orphans(spark: SparkSession, base: str) -> DataFrame:
 def _apply(spark: SparkSession, name: str, result: tuple) -> DataFrame:
     outcomes, *snapshots = result
     root = new_work_path(spark, name)
+    version = new_version()
     for i, snap in enumerate(snapshots):
-        _write(snap, f"{root}/snapshot_{i}")
+        _write(snap, f"{root}/snapshot_{i}", version)
     return outcomes
 
 

@@ -1,8 +1,9 @@
 """Batch jobs over the log table: ingest raw records and refresh rollups.
 
-Both jobs write date-partitioned Parquet with dynamic partition overwrite,
-so a rerun of the same batch replaces exactly what it wrote before
-(idempotent after a failure) and a new batch only adds partitions.
+Both jobs append date-partitioned Parquet as new versions and never delete
+stored files: a rerun of the same batch adds a newer version that readers
+take instead of the earlier one (idempotent after a failure), and a new
+batch only adds partitions.
 """
 
 from __future__ import annotations
@@ -13,37 +14,33 @@ from pyspark.sql import functions as F
 
 from accesslens.operators.access_logs import LOG_COLUMNS, REJECT_COLUMNS, parse_records
 from accesslens.operators.log_stats import interface_stats_1m, ip_stats_1m, web_log_stats_1m
+from accesslens.sources.versioned import append_version, new_version, read_latest
 
 ROLLUP_COLUMNS = ("rollup", "timestamp", "group_value", "request_count",
                   "avg_response_time", "min_response_time", "max_response_time")
 
 
-def _write_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partitions)
-       .parquet(path))
-
-
 def write_log_batch(parsed: DataFrame, table_path: str, quarantine_path: str, batch_id: str) -> None:
     """Append one batch of parsed records: accepted rows to the log table,
     partitioned by request date, rejected rows to the quarantine.
 
-    Rows are keyed by ``ingest_batch``; rewriting a batch replaces only its
-    own partitions, so retries never duplicate and earlier batches stay.
-    Accepted rows are sorted by time within each file, the table's sort key.
+    Rows are keyed by ``ingest_batch``; writing a batch again (a retry)
+    adds a newer version of that batch, which readers use instead of the
+    earlier attempt, so retries never duplicate rows.  Accepted rows are
+    sorted by time within each file, the table's sort key.
     """
+    version = new_version()
     tagged = parsed.withColumn("ingest_batch", F.lit(str(batch_id)))
     accepted = (tagged.filter(F.col("reject_reason").isNull())
                 .select(*LOG_COLUMNS, F.to_date("time").alias("date"), "ingest_batch")
                 .sortWithinPartitions("time"))
     rejected = tagged.filter(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS, "ingest_batch")
-    _write_partitions(accepted, table_path, ["date", "ingest_batch"])
-    _write_partitions(rejected, quarantine_path, ["ingest_batch"])
+    append_version(accepted, table_path, ["date", "ingest_batch"], version)
+    append_version(rejected, quarantine_path, ["ingest_batch"], version)
 
 
 def log_ingest_batch(records: DataFrame, table_path: str, quarantine_path: str,
-                     batch_id: str = "0", tz: str = "wall") -> None:
+                     batch_id: str = "batch-0", tz: str = "wall") -> None:
     """Parse and validate raw records once, then write both outputs.
 
     The parse is persisted so the two writes share one pass over the input;
@@ -57,8 +54,13 @@ def log_ingest_batch(records: DataFrame, table_path: str, quarantine_path: str,
 
 
 def read_log_table(spark, table_path: str) -> DataFrame:
-    """The log table's rows, without its storage partition columns."""
-    return spark.read.parquet(table_path).select(*LOG_COLUMNS)
+    """The log table's rows (latest attempt of each batch), without storage columns."""
+    return read_latest(spark, table_path, ["ingest_batch"]).select(*LOG_COLUMNS)
+
+
+def read_quarantine(spark, quarantine_path: str) -> DataFrame:
+    """The quarantine's rows (latest attempt of each batch)."""
+    return read_latest(spark, quarantine_path, ["ingest_batch"]).select(*REJECT_COLUMNS)
 
 
 def minute_rollups_long(logs: DataFrame) -> DataFrame:
@@ -78,10 +80,11 @@ def minute_rollups_long(logs: DataFrame) -> DataFrame:
 def rollup_tables_refresh(logs: DataFrame, out_path: str, days: list | None = None) -> None:
     """Rebuild the rollup tables for the given request dates (all when None).
 
-    Each of ``web``, ``interface`` and ``ip`` is written under
-    ``out_path/<rollup>``, partitioned by date with dynamic overwrite: the
-    dates recomputed replace their stored rows, so late rows are repaired,
-    other dates are untouched and a rerun is idempotent.  Passing only the
+    Each of ``web``, ``interface`` and ``ip`` is appended under
+    ``out_path/<rollup>``, partitioned by date, as a new version: for the
+    dates recomputed readers take the new rows instead of the stored ones,
+    so late rows are repaired, other dates are untouched and a rerun is
+    idempotent.  Passing only the
     dates that received late rows reads just those partitions of a
     date-partitioned log table.  All three rollups come from one grouping-
     sets aggregate, so the log table is read once; the small aggregate is
@@ -94,16 +97,16 @@ def rollup_tables_refresh(logs: DataFrame, out_path: str, days: list | None = No
     agg = minute_rollups(logs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name, df in split_rollups(agg).items():
-            _write_partitions(df.withColumn("date", F.to_date("timestamp")), f"{out_path}/{name}", ["date"])
+            append_version(df.withColumn("date", F.to_date("timestamp")), f"{out_path}/{name}", ["date"])
     finally:
         agg.unpersist()
 
 
 def read_rollups_long(spark, out_path: str) -> DataFrame:
     """The stored rollup tables in the long form of :func:`minute_rollups_long`."""
-    web = spark.read.parquet(f"{out_path}/web").drop("date")
-    iface = spark.read.parquet(f"{out_path}/interface").drop("date")
-    ip = spark.read.parquet(f"{out_path}/ip").drop("date")
+    web = read_latest(spark, f"{out_path}/web", ["date"]).drop("date")
+    iface = read_latest(spark, f"{out_path}/interface", ["date"]).drop("date")
+    ip = read_latest(spark, f"{out_path}/ip", ["date"]).drop("date")
     cols = ["timestamp", "request_count", "avg_response_time", "min_response_time", "max_response_time"]
     return (web.select(F.lit("web").alias("rollup"), F.lit(None).cast("string").alias("group_value"), *cols)
             .unionByName(iface.select(F.lit("interface").alias("rollup"),

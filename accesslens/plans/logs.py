@@ -83,7 +83,7 @@ def log_ingest_batch(spark: SparkSession, base: str) -> DataFrame:
     records = _records(spark, base)
     root = new_work_path(spark, "log-ingest")
     table, quarantine = f"{root}/logs", f"{root}/quarantine"
-    ingest.log_ingest_batch(records, table, quarantine, batch_id="0")
+    ingest.log_ingest_batch(records, table, quarantine, batch_id="batch-0")
     return ingest.read_log_table(spark, table)
 
 

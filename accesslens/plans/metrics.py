@@ -63,4 +63,4 @@ def panel_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Refresh all panels into a fresh results table and return its rows."""
     out = new_work_path(spark, "panels")
     panels.panel_refresh(_samples(spark, base), out)
-    return spark.read.parquet(out).select("panel", "labels", "ts", "value")
+    return panels.read_panels(spark, out)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from accesslens.operators import runs as ops
 from accesslens.session import new_work_path, use_utc
 from accesslens.sources.runs import read_run_table
+from accesslens.sources.versioned import append_version, new_version, read_latest
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -69,8 +70,8 @@ def run_benchmark_comparison(stats: DataFrame, db: DataFrame, timings: DataFrame
     """Compare the latest baseline and candidate runs and write four tables.
 
     ``comparison``, ``component_usage``, ``write_throughput`` and
-    ``overlay`` are written under ``out_path``, all restricted to the
-    latest run of each architecture.
+    ``overlay`` are appended under ``out_path`` as one new version, all
+    restricted to the latest run of each architecture.
     """
     runs = ops.latest_runs(stats)
     stats_r = ops.restrict_to_runs(stats, runs)
@@ -82,8 +83,9 @@ def run_benchmark_comparison(stats: DataFrame, db: DataFrame, timings: DataFrame
         "write_throughput": ops.write_throughput(db_r),
         "overlay": ops.overlay_runs(stats_r, db_r, timings_r, runs),
     }
+    version = new_version()
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out_path}/{name}")
+        append_version(df, f"{out_path}/{name}", version=version)
 
 
 def benchmark_comparison(spark: SparkSession, base: str) -> DataFrame:
@@ -91,4 +93,4 @@ def benchmark_comparison(spark: SparkSession, base: str) -> DataFrame:
     out = new_work_path(spark, "benchmark-comparison")
     run_benchmark_comparison(_t(spark, base, "container_stats"), _t(spark, base, "db_samples"),
                              _t(spark, base, "dashboard_timings"), out)
-    return spark.read.parquet(f"{out}/comparison")
+    return read_latest(spark, f"{out}/comparison")

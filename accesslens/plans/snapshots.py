@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from accesslens.operators import snapshots as ops
 from accesslens.session import new_work_path, use_utc
 from accesslens.sources.runs import read_run_table
+from accesslens.sources.versioned import append_version, new_version, read_latest
 
 TYPED_TABLES = {
     "info": ops.parse_info_snapshots,
@@ -63,19 +64,20 @@ def relabel_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def normalize_snapshots(snapshots: DataFrame, out_path: str) -> None:
-    """Write every typed snapshot table under ``out_path/<table>``, replacing earlier output.
+    """Append every typed snapshot table under ``out_path/<table>`` as one new version.
 
     The raw snapshots are read once per table; each table is a narrow
     projection of its own kind of snapshot, filtered at the scan.
     """
+    version = new_version()
     for name, build in TYPED_TABLES.items():
-        build(snapshots).write.mode("overwrite").parquet(f"{out_path}/{name}")
+        append_version(build(snapshots), f"{out_path}/{name}", version=version)
 
 
 def collector_snapshots_normalize(spark: SparkSession, base: str) -> DataFrame:
     """Normalize all snapshots into a fresh location; return rows per written table."""
     out = new_work_path(spark, "snapshots")
     normalize_snapshots(_snapshots(spark, base), out)
-    counts = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+    counts = [read_latest(spark, f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("table_name"), "rows") for name in TYPED_TABLES]
     return reduce(DataFrame.unionByName, counts)

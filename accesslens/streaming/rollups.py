@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from accesslens.sources.versioned import append_version, new_version, read_latest
+
 GROUPING = {3: "web", 1: "interface", 2: "ip"}
 
 
@@ -56,20 +58,26 @@ def stream_minute_rollups(logs: DataFrame, out_path: str, checkpoint: str, laten
                           trigger: dict | None = None) -> StreamingQuery:
     """Start the rollup query; closed minutes are appended under ``out_path/<rollup>``.
 
-    Each micro-batch's closed minutes are written under their batch id, so
-    a replayed batch replaces its own output instead of adding to it.
+    Each micro-batch's closed minutes are appended under their batch id as
+    a new version, so a replayed batch supersedes its own earlier output
+    for readers (:func:`read_stream_rollup`) instead of adding to it.
     """
     agg = minute_rollups(logs, lateness)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            version = new_version()
             for name, df in split_rollups(batch).items():
-                (df.withColumn("stream_batch", F.lit(batch_id)).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy("stream_batch")
-                 .parquet(f"{out_path}/{name}"))
+                append_version(df.withColumn("stream_batch", F.lit(f"s{batch_id:012d}")),
+                               f"{out_path}/{name}", ["stream_batch"], version)
         finally:
             batch.unpersist()
 
     writer = agg.writeStream.outputMode("append").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def read_stream_rollup(spark, out_path: str, name: str) -> DataFrame:
+    """One rollup table written by :func:`stream_minute_rollups`."""
+    return read_latest(spark, f"{out_path}/{name}", ["stream_batch"]).drop("stream_batch")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from accesslens.operators.access_logs import LOG_COLUMNS, log_rejects, parse_access_logs
 from accesslens.operators.log_stats import web_log_stats_1m
-from accesslens.plans.ingest import read_log_table
+from accesslens.plans.ingest import read_log_table, read_quarantine
 from accesslens.sources.streams import read_records_stream
 from accesslens.streaming.ingest import ingest_stream
-from accesslens.streaming.rollups import minute_rollups, split_rollups, stream_minute_rollups
+from accesslens.streaming.rollups import minute_rollups, read_stream_rollup, split_rollups, stream_minute_rollups
 from tests.conftest import data_dir
 
 
@@ -44,7 +44,7 @@ def test_ingest_stream_equals_batch_across_restarts(spark):
     batch = parse_access_logs(records)
     assert streamed.count() == batch.count()
     assert streamed.select(*LOG_COLUMNS).exceptAll(batch).count() == 0
-    quarantine = spark.read.parquet(f"{root}/quarantine").drop("ingest_batch")
+    quarantine = read_quarantine(spark, f"{root}/quarantine")
     assert quarantine.exceptAll(log_rejects(records)).count() == 0
     assert quarantine.count() == log_rejects(records).count()
 
@@ -56,7 +56,7 @@ def test_stream_rollups_are_bounded_by_batch(spark):
         logs = parse_access_logs(read_records_stream(spark, f"{root}/landing", max_files_per_trigger=1))
         q = stream_minute_rollups(logs, f"{root}/out", f"{root}/checkpoint", trigger={"availableNow": True})
         q.awaitTermination()
-    streamed = {r["timestamp"]: r for r in spark.read.parquet(f"{root}/out/web").collect()}
+    streamed = {r["timestamp"]: r for r in read_stream_rollup(spark, f"{root}/out", "web").collect()}
     batch = {r["timestamp"]: r for r in web_log_stats_1m(parse_access_logs(records)).collect()}
     assert streamed and set(streamed) <= set(batch)
     for minute, row in streamed.items():
@@ -64,9 +64,9 @@ def test_stream_rollups_are_bounded_by_batch(spark):
         assert 1 <= row["request_count"] <= b["request_count"]
         assert b["min_response_time"] <= row["min_response_time"] <= row["max_response_time"] <= b["max_response_time"]
     # Every minute is written once, however many micro-batches ran.
-    assert spark.read.parquet(f"{root}/out/web").count() == len(streamed)
-    assert spark.read.parquet(f"{root}/out/interface").count() > 0
-    assert spark.read.parquet(f"{root}/out/ip").count() > 0
+    assert read_stream_rollup(spark, f"{root}/out", "web").count() == len(streamed)
+    assert read_stream_rollup(spark, f"{root}/out", "interface").count() > 0
+    assert read_stream_rollup(spark, f"{root}/out", "ip").count() > 0
 
 
 def test_grouping_sets_match_batch_rollups(spark):
@@ -75,3 +75,21 @@ def test_grouping_sets_match_batch_rollups(spark):
     web = parts["web"]
     assert web.exceptAll(web_log_stats_1m(logs).select(*web.columns)).count() == 0
     assert web.count() == web_log_stats_1m(logs).count()
+
+
+def test_rewriting_a_batch_supersedes_it_without_deleting(spark):
+    from accesslens.operators.access_logs import parse_records
+    from accesslens.plans.ingest import write_log_batch
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = _records(spark)
+    parsed = parse_records(records)
+    for _ in range(2):  # a retry of the same batch
+        write_log_batch(parsed, f"{root}/logs", f"{root}/quarantine", "batch-1")
+    second = parsed.filter(F.col("record_id") <= records.agg(F.min("record_id")).first()[0] + 9)
+    write_log_batch(second, f"{root}/logs", f"{root}/quarantine", "batch-2")
+    logs = read_log_table(spark, f"{root}/logs")
+    accepted = parse_access_logs(records).count()
+    assert logs.count() == accepted + second.filter("reject_reason IS NULL").count()
+    # both attempts of batch-1 are still stored
+    raw = spark.read.parquet(f"{root}/logs")
+    assert raw.filter("ingest_batch = 'batch-1'").select("version").distinct().count() == 2
