@@ -20,18 +20,19 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system (HDFS, S3, ...).  Only
-    when the session names none, as in local tests, a fresh local folder is
-    created and registered as the checkpoint folder.
+    On a cluster this must be a shared file system (HDFS, S3, ...), and a
+    session that names none is an error.  Only a local-mode session without
+    one, as in tests, gets a fresh local folder registered as its
+    checkpoint folder.
     """
-    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        conf_dir = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    conf_dir = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    conf_dir = conf_dir or sc.getCheckpointDir()
     if not conf_dir:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on a shared file system")
         conf_dir = tempfile.mkdtemp(prefix="accesslens-")
-        spark.sparkContext.setCheckpointDir(conf_dir)
+        sc.setCheckpointDir(conf_dir)
     return conf_dir.rstrip("/")
 
 
