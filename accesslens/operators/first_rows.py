@@ -8,44 +8,41 @@ combine), the bucket where the running count reaches ``n`` is found, all
 rows of earlier buckets are kept by a pushed-down filter, and only the
 boundary bucket is refined with the next, finer bucket.  The last level
 takes the few remaining rows from one bucket with a small top-N.
+
+Each level must have few buckets inside the previous level's boundary
+bucket (for times: days, then the 24 hours of one day, then the 3,600
+seconds of one hour), so its counts are a bounded list read by the driver.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def _cutoff(df: DataFrame, bucket: Column, need: int):
     """(cutoff bucket, rows in earlier buckets) where the running count reaches ``need``.
 
-    Returns ``(None, total)`` when the table holds fewer than ``need`` rows.
-    One job: the per-bucket counts are small, and their running sum is
-    taken over them alone.
+    Returns ``(None, total)`` when ``df`` holds fewer than ``need`` rows.
     """
-    counts = df.groupBy(bucket.alias("b")).count()
-    running = counts.withColumn(
-        "cum", F.sum("count").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, 0)))
-    hit = running.filter((F.col("cum") >= need) & (F.col("cum") - F.col("count") < need)).select(
-        "b", "cum", "count").unionByName(
-        running.orderBy(F.col("b").desc()).limit(1).select(
-            F.lit(None).cast(counts.schema["b"].dataType).alias("b"), "cum",
-            F.lit(0).cast("long").alias("count"))).collect()
-    for row in hit:
-        if row["b"] is not None:
-            return row["b"], row["cum"] - row["count"]
-    return None, (hit[0]["cum"] if hit else 0)
+    counts = df.groupBy(bucket.alias("b")).count().orderBy("b").collect()
+    before = 0
+    for row in counts:
+        if before + row["count"] >= need:
+            return row["b"], before
+        before += row["count"]
+    return None, before
 
 
 def first_rows(df: DataFrame, levels: list[Column], order: list[str], n: int) -> DataFrame:
     """The first ``n`` rows of ``df`` ordered by ``order`` (a total order).
 
     ``levels`` are bucket expressions from coarse to fine, each consistent
-    with ``order`` (a row in an earlier bucket sorts before every row of a
-    later bucket at that level, among rows of the same coarser buckets).
-    Each level's count table must be small: days, then seconds, and so on.
+    with ``order`` (among rows of the same coarser buckets, a row in an
+    earlier bucket sorts before every row of a later one), and each with a
+    small number of buckets inside one bucket of the level before.
     """
     if n <= 0:
         return df.limit(0)
@@ -63,3 +60,9 @@ def first_rows(df: DataFrame, levels: list[Column], order: list[str], n: int) ->
     head = df.filter(reduce(lambda a, b: a | b, kept))
     tail = df.filter(boundary).orderBy(*order).limit(need)
     return head.unionByName(tail)
+
+
+def time_levels(col: str) -> list[Column]:
+    """Day, hour and second buckets of a timestamp column."""
+    c = F.col(col)
+    return [F.to_date(c), F.date_trunc("hour", c), F.date_trunc("second", c)]

@@ -7,7 +7,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.operators.first_rows import first_rows
+from accesslens.operators.first_rows import first_rows, time_levels
 
 LATENCY_COLUMNS = ("min_latency_seconds", "max_latency_seconds", "avg_latency_seconds",
                    "p50_latency_seconds", "p95_latency_seconds", "p99_latency_seconds")
@@ -80,7 +80,7 @@ _SLICE_ORDER = ["ingestion_time", "time", "record_id"]
 
 
 def _slice_levels() -> list[Column]:
-    return [F.to_date(F.col("ingestion_time")), F.col("ingestion_time"), F.col("time")]
+    return time_levels("ingestion_time") + time_levels("time")
 
 
 def ingestion_slice(logs: DataFrame, offset: int = 2, limit: int | None = 1_000_000) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from accesslens.operators.first_rows import first_rows
+from accesslens.operators.first_rows import first_rows, time_levels
 from accesslens.operators.log_stats import (ingestion_latency, ingestion_slice, interface_stats_1m,
                                             ip_stats_1m, stored_row_count, web_log_stats_1m)
 from tests.test_access_logs import LINES, records
@@ -76,7 +76,7 @@ def _random_table(spark, n, seed):
 def test_first_rows_equals_sorted_prefix(spark, n):
     df = _random_table(spark, 400, seed=n)
     order = ["ingestion_time", "time", "record_id"]
-    levels = [F.to_date("ingestion_time"), F.col("ingestion_time"), F.col("time")]
+    levels = time_levels("ingestion_time") + time_levels("time")
     got = sorted(r["record_id"] for r in first_rows(df, levels, order, n).collect())
     want = sorted(r["record_id"] for r in df.orderBy(*order).limit(n).collect())
     assert got == want

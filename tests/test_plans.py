@@ -1,5 +1,7 @@
 """Plan checks: every named query stays in the JVM and never builds all pairs."""
 
+import re
+
 import pytest
 
 from accesslens.plans import entities, json_logs, logs, metrics, runs, snapshots
@@ -33,6 +35,8 @@ def test_plan_has_no_python_or_cartesian_product(spark, query):
     plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
+    # A window without a partition spec would move all its rows into one task.
+    assert not re.search(r"Window \[.*\], \[\], \[", plan)
 
 
 def test_scan_reads_only_needed_columns(spark):
