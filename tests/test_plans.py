@@ -7,6 +7,9 @@ import pytest
 from accesslens.plans import entities, json_logs, logs, metrics, runs, snapshots
 from tests.conftest import data_dir
 
+# A window spec whose first argument is an ordering has no partition keys.
+UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\([^,()]*(ASC|DESC)")
+
 LAZY_QUERIES = [
     logs.parse_access_logs, logs.parse_access_logs_utc, logs.log_rejects, logs.stored_row_count,
     logs.ingestion_slice, logs.ingestion_latency, logs.ingestion_latency_approx, logs.web_log_stats_1m,
@@ -36,7 +39,7 @@ def test_plan_has_no_python_or_cartesian_product(spark, query):
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
     # A window without a partition spec would move all its rows into one task.
-    assert not re.search(r"Window \[.*\], \[\], \[", plan)
+    assert not UNPARTITIONED_WINDOW.search(plan)
 
 
 def test_scan_reads_only_needed_columns(spark):
@@ -51,3 +54,12 @@ def test_metric_filter_reaches_the_scan(spark):
     text = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "PushedFilters: [IsNotNull(metric), EqualTo(metric,doris_be_load_rows)]" in text
+
+
+def test_window_check_detects_unpartitioned_windows(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    bad = spark.range(5).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    good = spark.range(5).withColumn("r", F.row_number().over(Window.partitionBy("id").orderBy("id")))
+    assert UNPARTITIONED_WINDOW.search(bad._jdf.queryExecution().executedPlan().toString())
+    assert not UNPARTITIONED_WINDOW.search(good._jdf.queryExecution().executedPlan().toString())
