@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.operators.neighbours import previous_values
+
 BASELINE, CANDIDATE = "reference", "custom"
 
 # Pipeline components per architecture: a container belongs to a component
@@ -146,22 +148,24 @@ def achieved_rate(results: DataFrame, every: int = 1000) -> DataFrame:
                        F.col("elapsed_seconds").cast("long"), rate.cast("double").alias("rate"), "is_final")
 
 
-def write_throughput(db: DataFrame) -> DataFrame:
+def write_throughput(db: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Rows written per second between neighbouring samples of each run.
 
     NULL operands, a zero time step or a non-finite result give 0; negative
-    rates (counter restarts) stay; each run's first row has no rate.
+    rates (counter restarts) stay; each run's first row has no rate.  The
+    neighbour lookup is spread over runs and hours, so one long run is not
+    one task.
     """
     has_rows = db.groupBy("run_id").agg(F.count("written_rows").alias("c")).filter(F.col("c") > 0)
-    w = Window.partitionBy("run_id").orderBy("timestamp", "written_rows")
     df = db.join(has_rows.select("run_id"), "run_id", "left_semi").select(
-        "run_id", "architecture", "timestamp", "written_rows",
-        F.lag("timestamp").over(w).alias("prev_ts"), F.lag("written_rows").over(w).alias("prev_rows"))
-    rate = F.try_divide((F.col("written_rows") - F.col("prev_rows")).cast("double"),
-                        (F.col("timestamp") - F.col("prev_ts")).cast("double"))
+        "run_id", "architecture", "timestamp", "written_rows")
+    df = previous_values(df, ["run_id"], ["timestamp", "written_rows"], ["timestamp", "written_rows"],
+                         F.floor(F.col("timestamp") / F.lit(bucket_seconds)))
+    rate = F.try_divide((F.col("written_rows") - F.col("prev_written_rows")).cast("double"),
+                        (F.col("timestamp") - F.col("prev_timestamp")).cast("double"))
     rate = F.when(F.isnan(rate) | (F.abs(rate) == float("inf")), F.lit(0.0)).otherwise(F.coalesce(rate, F.lit(0.0)))
-    return df.filter(F.col("prev_ts").isNotNull()).select("run_id", "architecture", "timestamp",
-                                                          rate.alias("write_rate"))
+    return df.filter(F.col("prev_timestamp").isNotNull()).select("run_id", "architecture", "timestamp",
+                                                                 rate.alias("write_rate"))
 
 
 def latest_runs(samples: DataFrame) -> DataFrame:

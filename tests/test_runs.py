@@ -76,3 +76,12 @@ def test_overlay_needs_both_sides(spark):
     got = sorted((r["run_id"], r["measure"], r["elapsed_seconds"]) for r in overlay_runs(s, db, tm).collect())
     assert got == [("c1", "qps", 10), ("c1", "storage_cpu_percent", 0), ("c1", "storage_mem_percent", 0),
                    ("r1", "qps", 5), ("r1", "storage_cpu_percent", 0), ("r1", "storage_mem_percent", 0)]
+
+
+def test_write_throughput_across_hour_buckets(spark):
+    rows = [(t, w) for t, w in [(0, 0), (10, 500), (20, None), (30, 900), (40, 100), (40, 100), (50, 300)]]
+    df = spark.createDataFrame([("r", "custom", t, w) for t, w in rows],
+                               "run_id STRING, architecture STRING, timestamp BIGINT, written_rows BIGINT")
+    wide = sorted((r["timestamp"], r["write_rate"]) for r in write_throughput(df).collect())
+    narrow = sorted((r["timestamp"], r["write_rate"]) for r in write_throughput(df, bucket_seconds=7).collect())
+    assert wide == narrow == [(10, 50.0), (20, 0.0), (30, 0.0), (40, -80.0), (40, 0.0), (50, 20.0)]
