@@ -99,3 +99,40 @@ def check_log_contract(records: DataFrame, tz: str = "wall") -> tuple[DataFrame,
     """Split records into (accepted log rows, rejected rows with reason)."""
     parsed = parse_records(records, tz)
     return accepted_rows(parsed), rejected_rows(parsed)
+
+
+# Keys of the ``parse_log`` map for each log-table column.
+MAP_KEYS = {
+    "ip": "ip", "time": "time", "method": "method", "url": "url", "param": "param", "protocol": "protocol",
+    "response_time": "responseTime", "response_code": "responseCode", "response_byte": "responseByte",
+    "user_agent": "user-agent",
+}
+
+
+def project_log_fields(parsed: DataFrame, col: str = "parsed", legacy_user_agent: bool = False) -> DataFrame:
+    """The ten log columns, as text, from a ``parse_log`` map column.
+
+    ``legacy_user_agent`` reads the agent under ``userAgent``, a key the
+    map never has, which is how a pipeline that misnamed it stored NULL.
+    """
+    m = F.col(col)
+    keys = dict(MAP_KEYS, user_agent="userAgent") if legacy_user_agent else MAP_KEYS
+    keep = [c for c in parsed.columns if c != col]
+    return parsed.select(*keep, *[m.getItem(key).alias(name) for name, key in keys.items()])
+
+
+def coerce_log_types(df: DataFrame) -> DataFrame:
+    """Type the projected text columns: time as a timestamp, response time as
+    FLOAT, code and bytes as INT; NULL or '' numbers become 0.
+
+    This is the lenient coercion of the map route; :func:`parse_records`
+    rejects such lines instead.
+    """
+    def number(name: str, kind: str):
+        c = F.col(name)
+        return F.when(c.isNull() | (c == ""), F.lit(0).cast(kind)).otherwise(c.try_cast(kind)).alias(name)
+
+    time = F.try_to_timestamp(F.concat(F.col("time"), F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
+    return df.select(*[time.alias(c) if c == "time" else number(c, "float") if c == "response_time"
+                       else number(c, "int") if c in ("response_code", "response_byte") else F.col(c)
+                       for c in df.columns])

@@ -1,11 +1,12 @@
 """Streaming ingest of raw log records into the log table and quarantine.
 
 The job is stateless: each micro-batch is parsed by the same expressions
-as the batch job and written with :func:`write_log_batch` under its batch
-id.  A batch replayed after a failure rewrites exactly its own partitions,
-so the output is exactly-once although the sink is a plain file table;
-progress lives in the checkpoint, so a restart resumes where it stopped.
-Late records are never dropped.
+as the batch job and appended with :func:`write_log_batch` under its batch
+id.  A batch replayed after a failure is appended again as a newer version
+of that batch, which readers take instead of the earlier attempt, so the
+output reads exactly-once although the sink is a plain file table; progress
+lives in the checkpoint, so a restart resumes where it stopped.  Late
+records are never dropped.
 """
 
 from __future__ import annotations
@@ -14,10 +15,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from accesslens.operators.access_logs import parse_records
+from accesslens.operators.access_logs import accepted_rows, parse_records
 from accesslens.plans.ingest import write_log_batch
 from accesslens.sources.jdbc import log_rows_for_jdbc, write_jdbc_with_retries
-from accesslens.operators.access_logs import accepted_rows
 
 
 def _trigger(writer, trigger: dict | None):

@@ -116,3 +116,16 @@ def test_sql_function_matches_dataframe_parse(spark):
 def test_parse_is_one_regex_pass(spark):
     plan = parse_access_logs(records(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_replace") == 1
+
+
+def test_map_route_matches_the_parser_on_accepted_lines(spark):
+    from accesslens.operators.access_logs import coerce_log_types, project_log_fields
+    register_sql_functions(spark)
+    df = records(spark)
+    mapped = coerce_log_types(project_log_fields(df.selectExpr("record_id", "parse_log(line) AS parsed")))
+    direct = parse_access_logs(df).drop("ingestion_time")
+    got = {r["record_id"]: r for r in mapped.collect()}
+    for row in direct.collect():
+        assert got[row["record_id"]].asDict() == row.asDict()
+    legacy = project_log_fields(df.selectExpr("record_id", "parse_log(line) AS parsed"), legacy_user_agent=True)
+    assert legacy.filter("user_agent IS NOT NULL").count() == 0
