@@ -34,3 +34,24 @@ def previous_values(df: DataFrame, keys: list[str], order: list[str], cols: list
     for c in cols:
         out = out.withColumn("prev_" + c, F.when(first, F.col("before_" + c)).otherwise(F.col("prev_" + c)))
     return out.drop("_bucket", "_rn", *["before_" + c for c in cols])
+
+
+def last_before(df: DataFrame, keys: list[str], order: list[str], col: str, bucket: Column,
+                name: str | None = None) -> DataFrame:
+    """``df`` with ``name``: the latest non-NULL ``col`` on an earlier row of the key.
+
+    Within a bucket a window carries values forward; each bucket's own
+    latest value is summarised per key and bucket and carried across the
+    buckets of the key by a window with few rows per key.
+    """
+    name = name or f"before_{col}"
+    k = list(keys) + ["_bucket"]
+    df = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(*k).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = df.withColumn("_in", F.last(col, ignorenulls=True).over(w))
+    per_bucket = df.groupBy(*k).agg(
+        F.max_by(col, F.when(F.col(col).isNotNull(), F.struct(*order))).alias("_last"))
+    wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(*k, F.last("_last", ignorenulls=True).over(wb).alias("_carry"))
+    out = rows.join(carried, k, "left").withColumn(name, F.coalesce(F.col("_in"), F.col("_carry")))
+    return out.drop("_bucket", "_in", "_carry")

@@ -20,7 +20,7 @@ no later request can know, so creations only affect the final snapshots.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.rules import failed_rules, is_uuid, page_value, size_value, text
@@ -28,10 +28,15 @@ from accesslens.operators.changes import (ADDRESS_COLUMNS, ADDRESS_FIELDS, CONTA
                                           USER_COLUMNS, _apply_latest, derived_uuid)
 from accesslens.operators.entities import (CONFLICT, INVALID, NOT_FOUND, OK, SEARCH_LIMITS, UNAUTHORIZED,
                                            distinct_requests, token_owners)
+from accesslens.operators.neighbours import last_before
 from accesslens.session import checkpoint_root
 
 OUTCOME_COLUMNS = ("seq", "action", "outcome", "user_id")
 
+# Requests per bucket of the as-of password lookup, so that one busy user's
+# logins are spread over tasks.
+SEQ_BUCKET = 1 << 16
+
 
 def _before(seq: Column, cutoff: Column) -> Column:
     """True while ``seq`` is before a cut-off (a NULL cut-off never cuts)."""
@@ -52,8 +57,8 @@ def _ok_logins(reqs: DataFrame, accounts: DataFrame, pw_changes: DataFrame) -> D
               .unionByName(pw_changes.select("user_id", "seq", F.col("password").alias("pw"),
                                              F.lit(None).cast("string").alias("sent"),
                                              F.lit(None).cast("string").alias("base_pw"))))
-    w = Window.partitionBy("user_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    checked = events.withColumn("as_of", F.last("pw", ignorenulls=True).over(w)).filter(F.col("sent").isNotNull())
+    checked = last_before(events, ["user_id"], ["seq"], "pw", F.floor(F.col("seq") / F.lit(SEQ_BUCKET)),
+                          "as_of").filter(F.col("sent").isNotNull())
     return checked.filter(F.coalesce(F.col("as_of"), F.col("base_pw")) == F.col("sent")).select(
         "seq", F.col("user_id").alias("subject"))
 

@@ -85,3 +85,16 @@ def test_write_throughput_across_hour_buckets(spark):
     wide = sorted((r["timestamp"], r["write_rate"]) for r in write_throughput(df).collect())
     narrow = sorted((r["timestamp"], r["write_rate"]) for r in write_throughput(df, bucket_seconds=7).collect())
     assert wide == narrow == [(10, 50.0), (20, 0.0), (30, 0.0), (40, -80.0), (40, 0.0), (50, 20.0)]
+
+
+def test_last_before_is_bucket_independent(spark):
+    from pyspark.sql import functions as F
+    from accesslens.operators.neighbours import last_before
+    rows = [("a", 1, None), ("a", 2, "x"), ("a", 3, None), ("a", 9, "y"), ("a", 10, None), ("b", 4, None),
+            ("b", 5, "z"), ("a", 30, None)]
+    df = spark.createDataFrame(rows, "k STRING, seq BIGINT, v STRING")
+    for size in (1, 2, 7, 100):
+        got = {(r["k"], r["seq"]): r["before_v"]
+               for r in last_before(df, ["k"], ["seq"], "v", F.floor(F.col("seq") / F.lit(size))).collect()}
+        assert got == {("a", 1): None, ("a", 2): None, ("a", 3): "x", ("a", 9): "x", ("a", 10): "y",
+                       ("a", 30): "y", ("b", 4): None, ("b", 5): None}
