@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the access-log queries.
+"""DuckDB SQL stating independently what they return, for the access-log queries.
 
 Written independently of the Spark parser, straight from the log grammar,
 over the raw table ``access_records``; tests run it in DuckDB and compare

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the benchmark-run queries."""
+"""DuckDB SQL stating independently what they return, for the benchmark-run queries."""
 
 # Pipeline component rules as rows: architecture, component, name substring.
 COMPONENT_RULES_SQL = """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the collector-snapshot and JSON record queries."""
+"""DuckDB SQL stating independently what they return, for the collector-snapshot and JSON record queries."""
 
 _INFO_LONG = ["connected_clients", "used_memory", "used_memory_rss", "used_memory_peak"]
 _INFO_LONG2 = ["rejected_connections", "keyspace_hits", "keyspace_misses", "expired_keys", "evicted_keys",
