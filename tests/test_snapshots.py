@@ -95,3 +95,21 @@ def test_clean_timestamps(spark):
     assert got == {0: dt.datetime(2025, 6, 18, 19, 16, 30), 1: dt.datetime(2025, 6, 18, 19, 16, 30),
                    2: dt.datetime(2025, 6, 18), 3: None, 4: None, 5: None,
                    6: dt.datetime(2025, 6, 18, 19, 16), 7: None}
+
+
+def test_normalize_writes_every_table_as_its_query(spark):
+    import os
+    import tempfile
+    from accesslens.plans.snapshots import TYPED_TABLES, normalize_snapshots
+    from accesslens.sources.runs import read_run_table
+    from accesslens.sources.versioned import read_latest
+    from tests.conftest import data_dir
+    snapshots = read_run_table(spark, data_dir("sf0.001"), "collector_snapshots")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    normalize_snapshots(snapshots, out)
+    normalize_snapshots(snapshots, out)  # a rerun supersedes the first
+    for name, build in TYPED_TABLES.items():
+        stored = read_latest(spark, os.path.join(out, name))
+        expected = build(snapshots)
+        assert stored.count() == expected.count()
+        assert stored.select(*expected.columns).exceptAll(expected).count() == 0
