@@ -2,6 +2,8 @@
 
 import datetime as dt
 import os
+
+from pyspark.sql import functions as F
 import tempfile
 
 from accesslens.sources.kafka import PRODUCER_OPTIONS, kafka_lines_to_records
@@ -50,3 +52,20 @@ def test_missing_run_csv_gives_typed_empty_rows(spark):
                           "load_results")
     assert dict(df.dtypes)["timestamp"] == "bigint" and "datetime" in df.columns
     assert sorted((r["run_id"], r["requests_sent"]) for r in df.collect()) == [("r1", 0), ("r1", 1)]
+
+
+def test_command_line_jobs(spark):
+    from accesslens import jobs
+    from accesslens.plans.ingest import read_log_table
+    from accesslens.sources.versioned import read_latest
+    from tests.conftest import data_dir
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    base = data_dir("sf0.001")
+    jobs.main(["ingest-batch", "--records", f"{base}/access_records.parquet", "--table", f"{out}/logs",
+               "--quarantine", f"{out}/quarantine", "--batch-id", "b1"])
+    jobs.main(["refresh-rollups", "--table", f"{out}/logs", "--out", f"{out}/rollups"])
+    jobs.main(["replay-requests", "--tables", base, "--out", f"{out}/replay"])
+    logs = read_log_table(spark, f"{out}/logs")
+    web = read_latest(spark, f"{out}/rollups/web", ["date"])
+    assert logs.count() == web.agg(F.sum("request_count")).first()[0] > 0
+    assert read_latest(spark, f"{out}/replay/outcomes").count() > 0
