@@ -20,7 +20,7 @@ WITH m AS (
   SELECT record_id, line, matched,
          date_trunc('second', arrival_time AT TIME ZONE 'UTC') AS ingestion_time,
          f.ip AS ip, f.method AS method, f.protocol AS protocol, f.agent AS user_agent,
-         f.seconds AS seconds, f.bytes AS bytes,
+         f.seconds AS seconds, f.bytes AS bytes, f.status AS status,
          split_part(f.target, '?', 1) AS url,
          CASE WHEN strpos(f.target, '?') > 0 THEN substr(f.target, strpos(f.target, '?') + 1) ELSE '-' END AS param,
          CASE WHEN regexp_full_match(f.time_text, '[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}')
@@ -121,3 +121,15 @@ SELECT min(latency_seconds) AS min_latency_seconds, max(latency_seconds) AS max_
        quantile_cont(latency_seconds, 0.99) AS p99_latency_seconds
 FROM ({INGESTION_SLICE_SQL}) s
 """
+
+# The string map of every raw record; empty unless the line matches and its date is real.
+PARSE_LOG_SQL_FUNCTION_SQL = f"""
+SELECT record_id,
+       CASE WHEN matched AND wall IS NOT NULL THEN
+         map(['ip', 'time', 'method', 'url', 'param', 'protocol', 'responseTime', 'responseCode',
+              'responseByte', 'user-agent'],
+             [ip, strftime(wall, '%Y-%m-%d %H:%M:%S'), method, url, param, protocol, seconds,
+              status, bytes, user_agent])
+       ELSE MAP {{}}::MAP(VARCHAR, VARCHAR) END AS parsed
+FROM ({PARSED_RECORDS_SQL}) p
+"""
