@@ -93,3 +93,30 @@ def test_rewriting_a_batch_supersedes_it_without_deleting(spark):
     # both attempts of batch-1 are still stored
     raw = spark.read.parquet(f"{root}/logs")
     assert raw.filter("ingest_batch = 'batch-1'").select("version").distinct().count() == 2
+
+
+def test_stream_rollups_count_every_surely_counted_row(spark):
+    import pandas as pd
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = _records(spark)
+    bounds = records.approxQuantile("record_id", [0.25, 0.5, 0.75], 0.0)
+    edges = [None] + bounds + [None]
+    for lo, hi in zip(edges, edges[1:]):  # one file per write, in record_id order
+        part = records
+        if lo is not None:
+            part = part.filter(F.col("record_id") > lo)
+        if hi is not None:
+            part = part.filter(F.col("record_id") <= hi)
+        part.coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    logs = parse_access_logs(read_records_stream(spark, f"{root}/landing", max_files_per_trigger=1))
+    stream_minute_rollups(logs, f"{root}/out", f"{root}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    streamed = {r["timestamp"]: r["request_count"] for r in read_stream_rollup(spark, f"{root}/out", "web").collect()}
+    rows = parse_access_logs(records).select("record_id", "time").toPandas().sort_values("record_id")
+    prev_max = rows["time"].cummax().shift(1)
+    minute = rows["time"].dt.floor("min")
+    sure = prev_max.isna() | ((minute + pd.Timedelta(minutes=1)) > (prev_max - pd.Timedelta(minutes=1)))
+    closed_before = rows["time"].max() - pd.Timedelta(minutes=1)
+    need = rows[sure].assign(minute=minute[sure]).groupby("minute").size()
+    for m, n in need.items():
+        if m + pd.Timedelta(minutes=1) <= closed_before:
+            assert streamed.get(m.to_pydatetime(), 0) >= n
