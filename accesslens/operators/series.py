@@ -22,6 +22,20 @@ SERIES = ["metric", "labels"]
 _US = 1_000_000
 
 
+def series_predicate(metric: str | list[str] | None = None,
+                     matchers: list[tuple[str, str, str]] = ()) -> Column:
+    """The filter of :func:`select_series` as one boolean column."""
+    cond = F.lit(True)
+    if metric is not None:
+        names = [metric] if isinstance(metric, str) else list(metric)
+        cond = cond & F.col("metric").isin(names)
+    for key, op, arg in matchers:
+        v = label_value(F.col("labels"), key)
+        cond = cond & {"=": v == F.lit(arg), "!=": v != F.lit(arg),
+                       "=~": full_match(v, arg), "!~": ~full_match(v, arg)}[op]
+    return cond
+
+
 def select_series(samples: DataFrame, metric: str | list[str] | None = None,
                   matchers: list[tuple[str, str, str]] = ()) -> DataFrame:
     """Samples of ``metric`` whose labels satisfy every matcher.
@@ -30,16 +44,7 @@ def select_series(samples: DataFrame, metric: str | list[str] | None = None,
     ``=~`` and ``!~``.  Regexes match the whole value; a missing label
     reads as ``''``.  Rows are returned unchanged.
     """
-    out = samples
-    if metric is not None:
-        names = [metric] if isinstance(metric, str) else list(metric)
-        out = out.filter(F.col("metric").isin(names))
-    for key, op, arg in matchers:
-        v = label_value(F.col("labels"), key)
-        cond = {"=": v == F.lit(arg), "!=": v != F.lit(arg),
-                "=~": full_match(v, arg), "!~": ~full_match(v, arg)}[op]
-        out = out.filter(cond)
-    return out
+    return samples.filter(series_predicate(metric, matchers))
 
 
 def scale_series(series: DataFrame, factor: float) -> DataFrame:
@@ -47,15 +52,31 @@ def scale_series(series: DataFrame, factor: float) -> DataFrame:
     return series.withColumn("value", F.col("value") * F.lit(float(factor)))
 
 
-def _step_bounds(samples: DataFrame, step_us: int) -> tuple[int, int]:
-    """First and last step (microseconds) inside [earliest ts, latest ts].
+def step_range(lo_us: int | None, hi_us: int | None, step_us: int) -> tuple[int, int]:
+    """First and last step (microseconds) inside [lo, hi]; empty when there are no samples."""
+    if lo_us is None:
+        return 0, -1
+    return -(-lo_us // step_us) * step_us, (hi_us // step_us) * step_us
+
+
+def time_bounds(samples: DataFrame, predicates: dict[str, Column]) -> dict[str, tuple[int | None, int | None]]:
+    """Earliest and latest sample time (microseconds) of several selections, in one pass."""
+    us = F.unix_micros("ts")
+    aggs = []
+    for i, pred in enumerate(predicates.values()):
+        aggs += [F.min(F.when(pred, us)).alias(f"lo{i}"), F.max(F.when(pred, us)).alias(f"hi{i}")]
+    row = samples.agg(*aggs).first()
+    return {name: (row[f"lo{i}"], row[f"hi{i}"]) for i, name in enumerate(predicates)}
+
+
+def _step_bounds(samples: DataFrame, step_us: int, bounds=None) -> tuple[int, int]:
+    """First and last step inside the samples' time range (or the given bounds).
 
     One small aggregate, read once; an empty input gives an empty range.
     """
-    row = samples.agg(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return 0, -1
-    return -(-row["lo"] // step_us) * step_us, (row["hi"] // step_us) * step_us
+    if bounds is None:
+        bounds = time_bounds(samples, {"all": F.lit(True)})["all"]
+    return step_range(bounds[0], bounds[1], step_us)
 
 
 def _with_neighbours(samples: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
@@ -94,7 +115,7 @@ def _explode_steps(df: DataFrame, first: Column, last: Column, lo: int, hi: int,
 
 
 def counter_rate(samples: DataFrame, range_seconds: int = 60, step_seconds: int = 15,
-                 keep_metric: bool = True, bucket_seconds: int = 3600) -> DataFrame:
+                 keep_metric: bool = True, bucket_seconds: int = 3600, bounds=None) -> DataFrame:
     """Per-second increase of each counter over ``(t - range, t]`` at every step.
 
     With ``n >= 2`` samples from ``(t0, v0)`` to ``(t1, v1)`` in the range:
@@ -105,7 +126,7 @@ def counter_rate(samples: DataFrame, range_seconds: int = 60, step_seconds: int
     ``metric, labels, ts, value``; fewer than two samples give no row.
     """
     r_us, step_us = range_seconds * _US, step_seconds * _US
-    lo, hi = _step_bounds(samples, step_us)
+    lo, hi = _step_bounds(samples, step_us, bounds)
     s = _with_neighbours(samples, bucket_seconds).withColumn(
         "reset", F.when(F.col("value") < F.col("prev_value"), F.col("prev_value")).otherwise(F.lit(0.0)))
     first = F.expr(f"CAST(ceil(us / {step_us}D) AS BIGINT) * {step_us}")
@@ -131,7 +152,7 @@ def counter_rate(samples: DataFrame, range_seconds: int = 60, step_seconds: int
 
 
 def sample_at_steps(samples: DataFrame, lookback_seconds: int = 300, step_seconds: int = 15,
-                    keep_metric: bool = True, bucket_seconds: int = 3600) -> DataFrame:
+                    keep_metric: bool = True, bucket_seconds: int = 3600, bounds=None) -> DataFrame:
     """Each series' latest sample at every step, looking back ``lookback`` seconds.
 
     A sample at ``ts`` answers the steps ``t`` with ``ts <= t < ts +
@@ -139,7 +160,7 @@ def sample_at_steps(samples: DataFrame, lookback_seconds: int = 300, step_second
     the steps it answers, so the output is produced without a join.
     """
     lb_us, step_us = lookback_seconds * _US, step_seconds * _US
-    lo, hi = _step_bounds(samples, step_us)
+    lo, hi = _step_bounds(samples, step_us, bounds)
     s = _with_neighbours(samples, bucket_seconds)
     end = F.least(F.coalesce(F.col("next_us"), F.col("us") + F.lit(lb_us)), F.col("us") + F.lit(lb_us))
     first = F.expr(f"CAST(ceil(us / {step_us}D) AS BIGINT) * {step_us}")
