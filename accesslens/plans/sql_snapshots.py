@@ -132,3 +132,48 @@ SELECT record_id, ts_text,
                                       || CASE WHEN g.ss = '' THEN '00' ELSE g.ss END, '%Y-%m-%d %H:%M:%S') END AS ts
 FROM m
 """
+
+# The broker's JMX exporter rules, in order: pattern, metric name, labels, type.
+_JMX_RULES = [
+    ("kafka.server<type=BrokerTopicMetrics, name=(.+)PerSec, topic=(.+)><>Count",
+     "kafka_server_brokertopicmetrics_\\1_total", [("topic", "\\2")], "counter"),
+    ("kafka.server<type=BrokerTopicMetrics, name=(.+)PerSec><>Count",
+     "kafka_server_brokertopicmetrics_\\1_total", [], "counter"),
+    ("kafka.consumer<type=consumer-fetch-manager-metrics, client-id=(.+)><>(.+)",
+     "kafka_consumer_fetch_manager_\\2", [("client_id", "\\1")], "gauge"),
+    ("kafka.producer<type=producer-metrics, client-id=(.+)><>(.+)",
+     "kafka_producer_\\2", [("client_id", "\\1")], "gauge"),
+    ("kafka.network<type=RequestMetrics, name=(.+), request=(.+)><>(.+)",
+     "kafka_network_requestmetrics_\\1_\\3", [("request", "\\2")], "gauge"),
+    ("kafka.log<type=LogSize, name=Size, topic=(.+), partition=(.+)><>Value",
+     "kafka_log_size_bytes", [("partition", "\\2"), ("topic", "\\1")], "gauge"),
+    ("kafka.server<type=ReplicaManager, name=(.+)><>Value", "kafka_server_replicamanager_\\1", [], "gauge"),
+    ("kafka.controller<type=KafkaController, name=(.+)><>Value", "kafka_controller_\\1", [], "gauge"),
+    ("java.lang<type=Memory><(.+)>(.+)", "kafka_jvm_memory_\\2", [("area", "\\1")], "gauge"),
+    ("java.lang<type=GarbageCollector, name=(.+)><>(.+)", "kafka_jvm_gc_\\2", [("gc_name", "\\1")], "gauge"),
+    ("kafka.server<type=(.+), name=(.+)><>Value", "kafka_server_\\1_\\2", [], "gauge"),
+]
+
+
+def _jmx_case(part: str) -> str:
+    whens = []
+    for pattern, name, labels, kind in _JMX_RULES:
+        if part == "metric":
+            value = f"regexp_replace(lower(regexp_replace(text, '^{pattern}$', '{name}')), '[^a-z0-9:_]+', '_', 'g')"
+        elif part == "labels":
+            pairs = " || ',' || ".join(f"'{k}=\"' || regexp_replace(text, '^{pattern}$', '{v}') || '\"'"
+                                       for k, v in labels)
+            value = f"'{{' || {pairs} || '}}'" if labels else "'{}'"
+        else:
+            value = f"'{kind}'"
+        whens.append(f"WHEN regexp_full_match(text, '{pattern}') THEN {value}")
+    return "CASE " + " ".join(whens) + " END"
+
+
+RELABEL_METRICS_SQL = f"""
+SELECT * FROM (
+  SELECT snapshot_id, run_id, timestamp, {_jmx_case('metric')} AS metric, {_jmx_case('labels')} AS labels,
+         {_jmx_case('type')} AS type, value
+  FROM collector_snapshots WHERE kind = 'jmx') m
+WHERE metric IS NOT NULL
+"""
