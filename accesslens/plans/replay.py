@@ -198,7 +198,7 @@ def apply_api_requests(requests: DataFrame, users: DataFrame, contacts: DataFram
         "outcome", F.coalesce(F.col("outcome"), F.col("_reg")))
     actor = F.when(a.isin("register", "login"), F.col("user_id")).otherwise(F.col("caller"))
     reqs = reqs.withColumn("actor", F.when(F.col("outcome") == OK, actor))
-    outcomes = reqs.select("seq", "action", "outcome", F.col("actor").alias("user_id"))
+    outcomes = reqs.withColumn("user_id", F.col("actor")).select(*OUTCOME_COLUMNS)
 
     ok = reqs.filter(F.col("outcome") == OK)
     # Users: registrations, profile patches, then the latest login or logout decides the token.
