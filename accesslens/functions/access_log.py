@@ -83,12 +83,12 @@ def wall_clock_time(time_text: Column) -> Column:
 
     The shape is checked by a pattern, so every field sits at a fixed
     position and the timestamp is assembled arithmetically; impossible
-    dates and times give NULL.  The result reads in UTC as the written
+    dates, times and zone offsets give NULL.  The result reads in UTC as the written
     clock, independent of the session time zone.
     """
     second = _digits(time_text, 19, 2)
     return F.when(
-        time_text.rlike(TIME_SHAPE) & (second < 60),
+        time_text.rlike(TIME_SHAPE) & (second < 60) & offset_minutes(time_text).isNotNull(),
         F.try_make_timestamp(_digits(time_text, 8, 4), _month_number(F.substring(time_text, 4, 3)),
                              _digits(time_text, 1, 2), _digits(time_text, 13, 2), _digits(time_text, 16, 2),
                              second, F.lit("UTC")),

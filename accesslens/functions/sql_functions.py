@@ -45,7 +45,8 @@ def _parse_log_body() -> str:
         ("user-agent", "g[8]"),
     ]
     body = ", ".join(f"'{k}', {v}" for k, v in entries)
-    per_line = (f"CASE WHEN g[1] RLIKE {shape} AND {num(19, 2)} < 60 AND {clock} IS NOT NULL "
+    per_line = (f"CASE WHEN g[1] RLIKE {shape} AND {num(19, 2)} < 60 AND {num(23, 2)} <= 23 "
+                f"AND {num(25, 2)} <= 59 AND {clock} IS NOT NULL "
                 f"THEN map({body}) ELSE CAST(map() AS MAP<STRING, STRING>) END")
     return (f"CASE WHEN coalesce(line RLIKE {pat}, false) "
             f"THEN element_at(transform(array({parts}), g -> {per_line}), 1) "

@@ -24,6 +24,7 @@ WITH m AS (
          split_part(f.target, '?', 1) AS url,
          CASE WHEN strpos(f.target, '?') > 0 THEN substr(f.target, strpos(f.target, '?') + 1) ELSE '-' END AS param,
          CASE WHEN regexp_full_match(f.time_text, '[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}')
+                   AND substr(f.time_text, 23, 2) <= '23' AND substr(f.time_text, 25, 2) <= '59'
               THEN try_strptime(substr(f.time_text, 1, 20), '%d/%b/%Y:%H:%M:%S') END AS wall,
          CASE WHEN substr(f.time_text, 22, 1) = '-' THEN -1 ELSE 1 END
            * (TRY_CAST(substr(f.time_text, 23, 2) AS INTEGER) * 60 + TRY_CAST(substr(f.time_text, 25, 2) AS INTEGER))

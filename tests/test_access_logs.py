@@ -129,3 +129,18 @@ def test_map_route_matches_the_parser_on_accepted_lines(spark):
         assert got[row["record_id"]].asDict() == row.asDict()
     legacy = project_log_fields(df.selectExpr("record_id", "parse_log(line) AS parsed"), legacy_user_agent=True)
     assert legacy.filter("user_agent IS NOT NULL").count() == 0
+
+
+def test_impossible_zone_offset_is_bad_time_in_both_modes(spark):
+    bad = ['10.0.0.1 - - [18/Jun/2025:19:16:30 +2500] time:0.004 s "GET / HTTP/1.1" 200 1 "-" "a"',
+           '10.0.0.1 - - [18/Jun/2025:19:16:30 +0075] time:0.004 s "GET / HTTP/1.1" 200 1 "-" "a"',
+           '10.0.0.1 - - [18/Jun/2025:19:16:30 -2359] time:0.004 s "GET / HTTP/1.1" 200 1 "-" "a"']
+    df = records(spark, bad)
+    assert {r["record_id"]: r["reject_reason"] for r in log_rejects(df).collect()} == {1: "bad_time", 2: "bad_time"}
+    wall = {r["record_id"] for r in parse_access_logs(df).collect()}
+    utc = {r["record_id"]: r["time"] for r in parse_access_logs(df, tz="utc").collect()}
+    assert wall == set(utc) == {3}
+    assert utc[3] == dt.datetime(2025, 6, 19, 19, 15, 30)
+    register_sql_functions(spark)
+    maps = {r["record_id"]: r["parsed"] for r in df.selectExpr("record_id", "parse_log(line) AS parsed").collect()}
+    assert maps[1] == {} and maps[2] == {} and maps[3]["time"] == "2025-06-18 19:16:30"
