@@ -5,6 +5,7 @@ Log lines and requests below are generated for the tests.
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -78,7 +79,7 @@ def test_series_results_do_not_depend_on_partitioning(spark, points, parts):
             unique.append(r)
     df = spark.createDataFrame(unique, "metric STRING, labels STRING, ts TIMESTAMP, value DOUBLE")
     for op, arg in ((counter_rate, 60), (sample_at_steps, 300)):
-        a = op(df.coalesce(1), arg, 15).withColumn("value", F.round("value", 6))
-        b = op(df.repartition(parts, F.rand(7)), arg, 15).withColumn("value", F.round("value", 6))
-        assert a.count() == b.count()
-        assert a.exceptAll(b).count() == 0
+        a = {(r["labels"], r["ts"]): r["value"] for r in op(df.coalesce(1), arg, 15).collect()}
+        b = {(r["labels"], r["ts"]): r["value"] for r in op(df.repartition(parts, F.rand(7)), arg, 15).collect()}
+        assert a.keys() == b.keys()
+        assert all(a[k] == pytest.approx(b[k], rel=1e-9, abs=1e-12) for k in a)
