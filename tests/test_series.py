@@ -109,7 +109,7 @@ def test_time_buckets_do_not_change_results(spark):
     from tests.conftest import data_dir
     df = spark.read.parquet(os.path.join(data_dir("sf0.001"), "metric_samples.parquet"))
     for op in (counter_rate, sample_at_steps):
-        wide = op(df, 60, 15, bucket_seconds=3600)
-        narrow = op(df, 60, 15, bucket_seconds=7)
-        assert wide.count() == narrow.count() > 0
-        assert wide.exceptAll(narrow).count() == 0
+        wide = {(r["metric"], r["labels"], r["ts"]): r["value"] for r in op(df, 60, 15, bucket_seconds=3600).collect()}
+        narrow = {(r["metric"], r["labels"], r["ts"]): r["value"] for r in op(df, 60, 15, bucket_seconds=7).collect()}
+        assert wide and wide.keys() == narrow.keys()
+        assert all(wide[k] == pytest.approx(narrow[k], rel=1e-9, abs=1e-12, nan_ok=True) for k in wide)

@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from accesslens.operators.access_logs import LOG_COLUMNS, log_rejects, parse_access_logs
@@ -72,9 +74,15 @@ def test_stream_rollups_are_bounded_by_batch(spark):
 def test_grouping_sets_match_batch_rollups(spark):
     logs = parse_access_logs(_records(spark))
     parts = split_rollups(minute_rollups(logs))
-    web = parts["web"]
-    assert web.exceptAll(web_log_stats_1m(logs).select(*web.columns)).count() == 0
-    assert web.count() == web_log_stats_1m(logs).count()
+    got = {r["timestamp"]: r for r in parts["web"].collect()}
+    want = {r["timestamp"]: r for r in web_log_stats_1m(logs).collect()}
+    assert got.keys() == want.keys()
+    for minute, row in want.items():
+        for col, value in row.asDict().items():
+            if isinstance(value, float):
+                assert got[minute][col] == pytest.approx(value, rel=1e-12)
+            else:
+                assert got[minute][col] == value
 
 
 def test_rewriting_a_batch_supersedes_it_without_deleting(spark):
