@@ -29,7 +29,7 @@ from accesslens.operators.changes import (ADDRESS_COLUMNS, ADDRESS_FIELDS, CONTA
 from accesslens.operators.entities import (CONFLICT, INVALID, NOT_FOUND, OK, SEARCH_LIMITS, UNAUTHORIZED,
                                            distinct_requests, token_owners)
 from accesslens.operators.neighbours import last_before
-from accesslens.session import checkpoint_root
+from accesslens.session import work_root
 
 OUTCOME_COLUMNS = ("seq", "action", "outcome", "user_id")
 
@@ -79,7 +79,7 @@ def _password_changes(valid: DataFrame) -> DataFrame:
 def token_cutoffs(reqs: DataFrame, accounts: DataFrame, max_rounds: int = 20) -> DataFrame:
     """``caller, cut``: the seq of each user's first ok login or logout."""
     spark = reqs.sparkSession
-    checkpoint_root(spark)
+    work_root(spark)
     logouts = reqs.filter((F.col("action") == "logout") & F.col("caller").isNotNull()).groupBy("caller").agg(
         F.min("seq").alias("first_logout"))
     cut = None
@@ -114,7 +114,7 @@ def apply_api_requests(requests: DataFrame, users: DataFrame, contacts: DataFram
     reqs = distinct_requests(requests)
     reqs = reqs.withColumn("failed", failed_rules(F.col("action"))).withColumn(
         "bad", F.coalesce(F.size("failed") > 0, F.lit(False))).withColumn("ms", F.unix_millis("request_time"))
-    checkpoint_root(reqs.sparkSession)
+    work_root(reqs.sparkSession)
     # The prepared log is read by every step below and by each relaxation
     # round, so it is materialized once (a reliable checkpoint cuts lineage).
     reqs = reqs.join(token_owners(users), "token", "left").checkpoint()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,28 +16,24 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+def work_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables.
 
-    On a cluster this must be a shared file system (HDFS, S3, ...), and a
-    session that names none is an error.  Only a local-mode session without
-    one, as in tests, gets a fresh local folder registered as its
-    checkpoint folder.
+    That is the folder named by ``spark.checkpoint.dir``, or else one in the
+    session's warehouse; on a cluster all executors can read both.
     """
     sc = spark.sparkContext
-    conf_dir = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    conf_dir = conf_dir or sc.getCheckpointDir()
-    if not conf_dir:
-        if not sc.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder on a shared file system")
-        conf_dir = tempfile.mkdtemp(prefix="accesslens-")
-        sc.setCheckpointDir(conf_dir)
-    return conf_dir.rstrip("/")
+    folder = (sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+              or sc.getCheckpointDir())
+    if not folder:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique location under the checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique location under the shared folder for one run."""
+    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def spread_small_input(df):
