@@ -1,4 +1,4 @@
-"""Intermediate tables, written to the session's shared working folder.
+"""Intermediate tables in the shared working folder, and reading sorted rows by group.
 
 A written table cuts the lineage, so a lost executor costs only the tasks
 that read it; and a join of two such tables shuffles both sides plainly,
@@ -7,6 +7,10 @@ which lets adaptive execution split hot keys.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from accesslens.session import new_work_path
@@ -17,3 +21,34 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Runs of neighbouring rows with equal LONG ``keys``, also across batches."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys]
+        change = np.zeros(len(batch), bool)
+        for column in columns:
+            change[1:] |= column[1:] != column[:-1]
+        first = tuple(c[0] for c in columns)
+        if held and first != last:
+            yield pa.Table.from_batches(held)
+            held = []
+        last = tuple(c[-1] for c in columns)
+        cuts = [0, *np.flatnonzero(change).tolist(), len(batch)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            held.append(batch.slice(a, b - a))
+            if b < len(batch):
+                yield pa.Table.from_batches(held)
+                held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def binary_rows(values: pa.ChunkedArray | pa.Array, dtype: type) -> np.ndarray:
+    """A column of equally long binary values as a matrix of ``dtype``."""
+    return np.frombuffer(b"".join(values.to_pylist()), dtype).reshape(len(values), -1)
