@@ -5,7 +5,9 @@ tree node holds the bitwise OR of its sets' bitmaps, the range of their sizes
 and the largest number of elements that share a bit with another element of
 the same set.  No two sets of two nodes share more elements than the common
 bits plus that number, so node pairs whose sizes or bitmaps rule out the
-similarity are dropped with all that is below them.
+similarity are dropped with all that is below them.  Large sets have longer
+bitmaps; trees use them folded to ``BITS``, and pairs that pass are held
+against each other at full length.
 """
 
 from __future__ import annotations
@@ -13,17 +15,42 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 BITS = 2048
 FAN_OUT = 8
 STEP = 1 << 15
 
 
-def signature(values: np.ndarray) -> np.ndarray:
-    """The bitmap of a set of 64-bit hashes, as bytes."""
-    bits = np.zeros(BITS, np.uint8)
-    bits[(values % np.uint64(BITS)).astype(np.int64)] = 1
-    return np.packbits(bits)
+def signature(values: np.ndarray) -> bytes:
+    """The bitmap of a set of 64-bit hashes, with at least four bits for each element."""
+    n = max(BITS, 1 << (4 * len(values) - 1).bit_length() if len(values) else 0)
+    bits = np.zeros(n, np.uint8)
+    bits[(values % np.uint64(n)).astype(np.int64)] = 1
+    return np.packbits(bits).tobytes()
+
+
+def folded(bitmap: np.ndarray, words: int) -> np.ndarray:
+    """The shorter bitmap of the same set, in 64-bit words."""
+    return np.bitwise_or.reduce(bitmap.reshape(-1, words), axis=0)
+
+
+def bitmap_rows(values: pa.Array | pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Bitmaps at full length, and all folded to ``BITS`` as rows."""
+    full = [np.frombuffer(x, np.uint64) for x in values.to_pylist()]
+    return full, np.array([x if len(x) == BITS // 64 else folded(x, BITS // 64) for x in full])
+
+
+def still_similar(a: list[np.ndarray], b: list[np.ndarray], m: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of sets, of sizes ``m`` and ``n``, may reach ``percent`` by their full bitmaps."""
+    keep = np.ones(len(a), bool)
+    for k in np.flatnonzero([min(len(x), len(y)) > BITS // 64 for x, y in zip(a, b)]):
+        words = min(len(a[k]), len(b[k]))
+        x, y = folded(a[k], words), folded(b[k], words)
+        shared = min(m[k] - np.bitwise_count(x).sum(dtype=np.int64), n[k] - np.bitwise_count(y).sum(dtype=np.int64))
+        overlap = np.bitwise_count(x & y).sum(dtype=np.int64) + shared
+        keep[k] = (100 + percent) * overlap >= percent * (m[k] + n[k])
+    return keep
 
 
 @dataclass

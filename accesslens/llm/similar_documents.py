@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.components import components
 from accesslens.llm.shingles import shingle_sets
-from accesslens.llm.signature_tree import may_be_similar, signature, similar_pairs, tree, tree_level
-from accesslens.llm.storage import binary_rows, sorted_groups, stored
+from accesslens.llm.signature_tree import (
+    bitmap_rows, may_be_similar, signature, similar_pairs, still_similar, tree, tree_level,
+)
+from accesslens.llm.storage import filter_slot, id_filter, in_filter, sorted_groups, stored
 from accesslens.llm.words import run_hashes, slices
 from accesslens.sources.tables import read_table
 
@@ -68,6 +70,11 @@ def _keys(values: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return values[:n - (PERCENT * n + 99) // 100 + 1]
 
 
+def _print(values: np.ndarray) -> int | None:
+    """A fingerprint of a whole set; the empty set has none."""
+    return int(run_hashes(values, np.zeros(1, np.int64), len(values)).view(np.int64)[0]) if len(values) else None
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, its set's size, fingerprint and signature, and its keys."""
     frequent = _frequent_shingles(docs)
@@ -75,11 +82,10 @@ def _documents(docs: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = shingle_sets(batch.column("text"))
-            prints = [int(run_hashes(x, np.zeros(1, np.int64), len(x)).view(np.int64)[0]) if len(x) else None for x in sets]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
-                "print": pa.array(prints, pa.int64()),
-                "bitmap": pa.array([signature(x).tobytes() for x in sets], pa.binary()),
+                "print": pa.array([_print(x) for x in sets], pa.int64()),
+                "bitmap": pa.array([signature(x) for x in sets], pa.binary()),
                 "keys": pa.array([_keys(x, frequent).view(np.int64) for x in sets], pa.list_(pa.int64()))})
 
     columns = "doc_id long, n_shingles long, print long, bitmap binary, keys array<long>"
@@ -88,14 +94,19 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The shingles of the documents in ``wanted`` (``doc_id``, ``print``)."""
+    bitmap = id_filter(wanted, "doc_id")
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = [x.tobytes() for x in shingle_sets(batch.column("text"))]
+            batch = batch.filter(pa.array(in_filter(bitmap, batch.column("slot").to_numpy())))
+            sets = shingle_sets(batch.column("text"))
             yield pa.RecordBatch.from_pydict({
-                "print": batch.column("print"), "doc_id": batch.column("doc_id"), "shingles": pa.array(sets, pa.binary())})
+                "doc_id": batch.column("doc_id"), "print": pa.array([_print(x) for x in sets], pa.int64()),
+                "shingles": pa.array([x.tobytes() for x in sets], pa.binary())})
 
-    rows = docs.join(wanted, "doc_id").dropDuplicates(["print"]).select("print", "doc_id", "text")
-    return stored(rows.mapInArrow(describe, "print long, doc_id long, shingles binary"), "shingle-sets")
+    rows = docs.filter("doc_id IS NOT NULL").withColumn("slot", filter_slot("doc_id")).mapInArrow(
+        describe, "doc_id long, print long, shingles binary")
+    return stored(rows.join(wanted, ["doc_id", "print"]).dropDuplicates(["print"]), "shingle-sets")
 
 
 def _possible(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -103,10 +114,10 @@ def _possible(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                sides = [tree_level(binary_rows(batch.column(x), np.uint64), batch.column(n).to_numpy())
-                         for x, n in (("x", "m"), ("y", "n"))]
-                at = np.arange(len(batch))
-                yield batch.select(["p", "q"]).filter(pa.array(may_be_similar(*sides, at, at, PERCENT)))
+                (x, a), (y, b) = bitmap_rows(batch.column("x")), bitmap_rows(batch.column("y"))
+                m, n, at = batch.column("m").to_numpy(), batch.column("n").to_numpy(), np.arange(len(batch))
+                keep = may_be_similar(tree_level(a, m), tree_level(b, n), at, at, PERCENT)
+                yield batch.select(["p", "q"]).filter(pa.array(keep & still_similar(x, y, m, n, PERCENT)))
 
     side = lambda name, size, value: signatures.select(
         F.col("print").alias(name), F.col("size").alias(size), F.col("bitmap").alias(value))
@@ -159,7 +170,7 @@ def _tree_pairs(members: DataFrame, signatures: DataFrame) -> DataFrame:
                 continue
             prints, block = rows["print"].to_numpy(), rows["block"].to_numpy()
             sizes, groups = rows["size"].to_numpy(), rows["group"].to_numpy()
-            bitmaps = binary_rows(rows["bitmap"], np.uint64)
+            full, bitmaps = bitmap_rows(rows["bitmap"])
             trees = []
             for own in np.unique(block):
                 at = np.flatnonzero(block == own)
@@ -169,9 +180,11 @@ def _tree_pairs(members: DataFrame, signatures: DataFrame) -> DataFrame:
                 continue
             (a, first), (b, second) = trees[0], trees[-1]
             i, j = similar_pairs(first, second, PERCENT)
-            p, q = prints[a[i]], prints[b[j]]
             if a is b:
-                p, q = p[i < j], q[i < j]
+                i, j = i[i < j], j[i < j]
+            i, j = a[i], b[j]
+            keep = still_similar([full[x] for x in i], [full[x] for x in j], sizes[i], sizes[j], PERCENT)
+            p, q = prints[i[keep]], prints[j[keep]]
             if len(p):
                 yield pa.RecordBatch.from_pydict({"p": np.maximum(p, q), "q": np.minimum(p, q)})
 

@@ -11,7 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from accesslens.session import new_work_path
 
@@ -49,6 +50,27 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
         yield pa.Table.from_batches(held)
 
 
-def binary_rows(values: pa.ChunkedArray | pa.Array, dtype: type) -> np.ndarray:
-    """A column of equally long binary values as a matrix of ``dtype``."""
-    return np.frombuffer(b"".join(values.to_pylist()), dtype).reshape(len(values), -1)
+FILTER_BITS = 1 << 25
+
+
+def filter_slot(column: str) -> Column:
+    """The place of a value in the bitmaps that :func:`id_filter` makes."""
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+
+def id_filter(ids: DataFrame, column: str) -> np.ndarray:
+    """A bitmap, always of ``FILTER_BITS`` bits, with the slots of all ``ids``.
+
+    Rows whose slot is clear are surely not among them.  It spares a join the
+    shuffle of most rows that would find no partner, whatever the sizes.
+    """
+    words = ids.select(filter_slot(column).alias("slot")).selectExpr(
+        "shiftright(slot, 6) AS word", "shiftleft(1L, CAST(slot % 64 AS INT)) AS bit")
+    rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bitmap = np.zeros(FILTER_BITS // 64, np.int64)
+    bitmap[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    return bitmap
+
+
+def in_filter(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (bitmap[slots >> 6] >> (slots & 63)) & 1 == 1
