@@ -32,7 +32,7 @@ from accesslens.llm.shingles import shingle_sets
 from accesslens.llm.signature_tree import (
     bitmap_rows, may_be_similar, signature, similar_pairs, still_similar, tree, tree_level,
 )
-from accesslens.llm.storage import filter_slot, id_filter, in_filter, sorted_groups, stored
+from accesslens.llm.storage import hashed_slot, in_filter, slot_filter, sorted_groups, stored
 from accesslens.llm.words import run_hashes, slices
 from accesslens.sources.tables import read_table
 
@@ -94,7 +94,7 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The shingles of the documents in ``wanted`` (``doc_id``, ``print``)."""
-    bitmap = id_filter(wanted, "doc_id")
+    bitmap = slot_filter(wanted, hashed_slot("doc_id"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -104,7 +104,7 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 "doc_id": batch.column("doc_id"), "print": pa.array([_print(x) for x in sets], pa.int64()),
                 "shingles": pa.array([x.tobytes() for x in sets], pa.binary())})
 
-    rows = docs.filter("doc_id IS NOT NULL").withColumn("slot", filter_slot("doc_id")).mapInArrow(
+    rows = docs.filter("doc_id IS NOT NULL").withColumn("slot", hashed_slot("doc_id")).mapInArrow(
         describe, "doc_id long, print long, shingles binary")
     return stored(rows.join(wanted, ["doc_id", "print"]).dropDuplicates(["print"]), "shingle-sets")
 

@@ -53,18 +53,18 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
 FILTER_BITS = 1 << 25
 
 
-def filter_slot(column: str) -> Column:
-    """The place of a value in the bitmaps that :func:`id_filter` makes."""
+def hashed_slot(column: str) -> Column:
+    """A value's place in the bitmaps that :func:`slot_filter` makes."""
     return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
 
 
-def id_filter(ids: DataFrame, column: str) -> np.ndarray:
-    """A bitmap, always of ``FILTER_BITS`` bits, with the slots of all ``ids``.
+def slot_filter(values: DataFrame, slot: Column) -> np.ndarray:
+    """A bitmap, always of ``FILTER_BITS`` bits, of the slots of all ``values``.
 
     Rows whose slot is clear are surely not among them.  It spares a join the
     shuffle of most rows that would find no partner, whatever the sizes.
     """
-    words = ids.select(filter_slot(column).alias("slot")).selectExpr(
+    words = values.select(slot.alias("slot")).selectExpr(
         "shiftright(slot, 6) AS word", "shiftleft(1L, CAST(slot % 64 AS INT)) AS bit")
     rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     bitmap = np.zeros(FILTER_BITS // 64, np.int64)
