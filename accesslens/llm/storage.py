@@ -74,3 +74,25 @@ def slot_filter(values: DataFrame, slot: Column) -> np.ndarray:
 
 def in_filter(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (bitmap[slots >> 6] >> (slots & 63)) & 1 == 1
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows again, cut only where the LONG ``key`` changes; null is a value of its own."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch.column(key).fill_null(-(1 << 63)).to_numpy()
+        if held and keys[0] != last:
+            yield pa.Table.from_batches(held)
+            held = []
+        change = np.flatnonzero(keys[1:] != keys[:-1])
+        cut = int(change[-1]) + 1 if len(change) else 0
+        if cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+        last = keys[-1]
+    if held:
+        yield pa.Table.from_batches(held)
