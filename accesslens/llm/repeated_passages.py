@@ -21,7 +21,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +92,6 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     the range's last suffix was first seen, as a row without a place.
     """
     suffix = source = opening = None
-    task = TaskContext.get().partitionId()
     for batch in batches:
         if not len(batch):
             continue
@@ -108,13 +106,13 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         head = (s == opening[0]) & (d == opening[1])
         keep = (d != sources) | head
         yield pa.RecordBatch.from_pydict({
-            "task": np.full(keep.sum(), task), "suffix": s[keep], "doc_id": d[keep],
+            "suffix": s[keep], "doc_id": d[keep],
             "start": batch.column("start").filter(pa.array(keep)), "end": batch.column("end").filter(pa.array(keep)),
             "source": pa.array(sources[keep], mask=head[keep])})
         suffix, source = s[-1], sources[-1]
     if suffix is not None:
         yield pa.RecordBatch.from_pydict({
-            "task": np.array([task]), "suffix": np.array([suffix]), "doc_id": np.array([source]),
+            "suffix": np.array([suffix]), "doc_id": np.array([source]),
             "start": pa.array([None], pa.int32()), "end": pa.array([None], pa.int32()), "source": pa.array([None], pa.int64())})
 
 
@@ -143,12 +141,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id IS NOT NULL")
     order = ["suffix", "doc_id"]
     found = stored(_suffixes(docs).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _compare_neighbours, "task long, suffix long, doc_id long, start int, end int, source long"), "passage-repeats")
-    # One row per task: the suffix it ended with, and the first document seen to hold it.
-    ends = found.filter("start IS NULL").select("suffix", F.col("task").alias("before"), F.col("doc_id").alias("holder"))
-    opened = found.filter("start IS NOT NULL AND source IS NULL").join(F.broadcast(ends), "suffix").filter(
-        "before < task AND holder < doc_id").groupBy("doc_id", "start", "end").agg(F.min("holder").alias("source"))
-    places = found.filter("source IS NOT NULL").select("doc_id", "start", "end", "source").unionByName(opened)
+        _compare_neighbours, "suffix long, doc_id long, start int, end int, source long"), "passage-repeats")
+    # At most one row per task: a suffix that a range ended with, and the first document that holds it.
+    ends = found.filter("start IS NULL").groupBy("suffix").agg(F.min("doc_id").alias("holder"))
+    opened = found.filter("start IS NOT NULL AND source IS NULL").join(F.broadcast(ends), "suffix").filter("holder < doc_id")
+    places = found.filter("source IS NOT NULL").select("doc_id", "start", "end", "source").unionByName(
+        opened.select("doc_id", "start", "end", F.col("holder").alias("source")))
     grouped = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("places"), F.min("source").alias("source_id"))
     return grouped.select("doc_id", "places", "source_id").mapInArrow(_merge, f"doc_id long, spans {SPANS}, source_id long")
 
