@@ -194,13 +194,15 @@ def contact_search_pages(requests: DataFrame, users: DataFrame, contacts: DataFr
     # page * size of its search is also among the first page * size of its
     # sub-group, so the candidates are exact and a search matching a huge
     # number of contacts is sorted by many tasks, not one.
-    keep = F.col("page") * F.col("size")
+    # No search has 2**40 matches, so a later page is as empty as that one.
+    page = F.least(F.col("page"), F.lit(1 << 40))
+    keep = page * F.col("size")
     salted = sized.withColumn("salt", F.pmod(F.xxhash64("contact_id"), F.lit(SEARCH_SALTS)))
     w_salt = Window.partitionBy("seq", "salt").orderBy("contact_id")
     candidates = salted.withColumn("r", F.row_number().over(w_salt)).filter(F.col("r") <= keep)
     w = Window.partitionBy("seq").orderBy("contact_id")
     ranked = candidates.withColumn("rn", F.row_number().over(w))
-    lo = (F.col("page") - 1) * F.col("size")
+    lo = (page - 1) * F.col("size")
     pages = (ranked.filter((F.col("rn") > lo) & (F.col("rn") <= lo + F.col("size")))
              .groupBy("seq").agg(F.sort_array(F.collect_list("contact_id")).alias("ids")))
     out = searches.join(totals, "seq", "left").join(pages, "seq", "left")
@@ -208,7 +210,7 @@ def contact_search_pages(requests: DataFrame, users: DataFrame, contacts: DataFr
     total = F.coalesce(F.col("total_item"), F.lit(0)).cast("long")
     return out.select(
         "seq", "outcome",
-        F.when(ok, F.col("page")).cast("int").alias("page"),
+        F.when(ok, F.col("page")).alias("page"),
         F.when(ok, F.col("size")).cast("int").alias("size"),
         F.when(ok, total).alias("total_item"),
         F.when(ok, F.ceil(total / F.col("size"))).cast("long").alias("total_page"),

@@ -40,7 +40,7 @@ def write_log_batch(parsed: DataFrame, table_path: str, quarantine_path: str, ba
 
 
 def log_ingest_batch(records: DataFrame, table_path: str, quarantine_path: str,
-                     batch_id: str = "batch-0", tz: str = "wall") -> None:
+                     batch_id: str, tz: str = "wall") -> None:
     """Parse and validate raw records once, then write both outputs.
 
     The parse is persisted so the two writes share one pass over the input;

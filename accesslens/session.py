@@ -34,16 +34,3 @@ def work_root(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique location under the shared folder for one run."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def spread_small_input(df):
-    """Round-robin ``df`` over the session's parallelism when its scan has fewer splits.
-
-    CPU-heavy narrow work (parsing) then uses every core on small inputs;
-    on large inputs, which already have at least that many splits, this is
-    a no-op and adds no shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
