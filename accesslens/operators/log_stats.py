@@ -3,11 +3,11 @@ per-minute rollups of traffic, per URL path and per client address."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.operators.first_rows import first_rows, time_levels
+from accesslens.session import new_work_path
 
 LATENCY_COLUMNS = ("min_latency_seconds", "max_latency_seconds", "avg_latency_seconds",
                    "p50_latency_seconds", "p95_latency_seconds", "p99_latency_seconds")
@@ -88,10 +88,12 @@ def ingestion_slice(logs: DataFrame, offset: int = 2, limit: int | None = 1_000_
     record id; skip ``offset`` rows and keep ``limit`` (all when None).
 
     Returns record_id, time, ingestion_time and latency_seconds.  The
-    three-column input is persisted once, since finding the slice's
-    boundary takes a few small passes over it.
+    three-column input is written to the working folder once, since finding
+    the slice's boundary takes a few small passes over it.
     """
-    rows = _latency_input(logs).persist(StorageLevel.MEMORY_AND_DISK)
+    path = new_work_path(logs.sparkSession, "latency-input")
+    _latency_input(logs).write.parquet(path)
+    rows = logs.sparkSession.read.parquet(path)
     if limit is None:
         chosen = rows
         head = first_rows(rows, _slice_levels(), _SLICE_ORDER, offset) if offset > 0 else None

@@ -11,6 +11,7 @@ retention policy.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -25,6 +26,11 @@ def new_version() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def stream_batch_key(checkpoint: str, batch_id: int) -> str:
+    """A micro-batch's key: the same when it is replayed, another for any other checkpoint folder."""
+    return f"s{hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:12]}-{batch_id:012d}"
+
+
 def append_version(df: DataFrame, path: str, partitions: list[str] | tuple[str, ...] = (),
                    version: str | None = None) -> str:
     """Append ``df`` under ``path`` as one new version; returns the version name."""

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from accesslens.operators.access_logs import accepted_rows, parse_records
 from accesslens.plans.ingest import write_log_batch
 from accesslens.sources.jdbc import log_rows_for_jdbc, write_jdbc_with_retries
+from accesslens.sources.versioned import stream_batch_key
 
 
 def _trigger(writer, trigger: dict | None):
@@ -36,7 +37,7 @@ def ingest_stream(records: DataFrame, table_path: str, quarantine_path: str, che
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_log_batch(batch, table_path, quarantine_path, f"s{batch_id:012d}")
+            write_log_batch(batch, table_path, quarantine_path, stream_batch_key(checkpoint, batch_id))
             if console_rows:
                 print(f"-- log ingest micro-batch {batch_id}: {batch.count()} records")
                 accepted_rows(batch).show(console_rows, truncate=False)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from accesslens.sources.versioned import append_version, new_version, read_latest
+from accesslens.sources.versioned import append_version, new_version, read_latest, stream_batch_key
 
 GROUPING = {3: "web", 1: "interface", 2: "ip"}
 
@@ -69,7 +69,7 @@ def stream_minute_rollups(logs: DataFrame, out_path: str, checkpoint: str, laten
         try:
             version = new_version()
             for name, df in split_rollups(batch).items():
-                append_version(df.withColumn("stream_batch", F.lit(f"s{batch_id:012d}")),
+                append_version(df.withColumn("stream_batch", F.lit(stream_batch_key(checkpoint, batch_id))),
                                f"{out_path}/{name}", ["stream_batch"], version)
         finally:
             batch.unpersist()

@@ -51,6 +51,16 @@ def test_ingest_stream_equals_batch_across_restarts(spark):
     assert quarantine.count() == log_rejects(records).count()
 
 
+def test_two_checkpoints_keep_each_others_rows(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = _records(spark)
+    for half in (0, 1):
+        records.filter(F.col("record_id") % 2 == half).write.parquet(f"{root}/landing-{half}")
+        ingest_stream(read_records_stream(spark, f"{root}/landing-{half}"), f"{root}/logs", f"{root}/quarantine",
+                      f"{root}/checkpoint-{half}", trigger={"availableNow": True}, console_rows=0).awaitTermination()
+    assert read_log_table(spark, f"{root}/logs").count() == parse_access_logs(records).count()
+
+
 def test_stream_rollups_are_bounded_by_batch(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     records = _records(spark)
