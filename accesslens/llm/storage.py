@@ -17,11 +17,23 @@ from pyspark.sql import functions as F
 from accesslens.session import new_work_path
 
 
+#: Lets Spark delete a query's shuffle files when it ends, not when the driver's memory is next collected.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder and return it as read from there."""
-    path = new_work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` to a new folder and return it as read from there.
+
+    The shuffles behind it are of no more use then, so their disk is freed.
+    """
+    spark = df.sparkSession
+    path, before = new_work_path(spark, name), spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
