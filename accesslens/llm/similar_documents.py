@@ -11,7 +11,11 @@ similarity of at least 0.8.  No link between different texts is lost:
    shares most keys with it.  That already joins most members of large groups.
 3. Sets that share a key and are not yet in one group are compared by
    signature trees, in blocks of bounded size, and what the trees leave is
-   verified on the sets themselves.
+   verified on the sets themselves.  That goes in rounds: each set first
+   meets a few partners, the links found join groups, and pairs inside a
+   group need no more work.  Later rounds allow more partners, and the last
+   one is that in which no pair had to wait, so every pair of sets is either
+   decided or inside one group.
 
 Defined results: a null text, or one without words, has an empty set and is
 linked with nothing.  Rows with the same ``doc_id`` are one document each but
@@ -41,6 +45,8 @@ PERCENT = 80
 BLOCK = 512
 #: The order of shingles puts up to so many of the most frequent ones last. It affects speed only.
 FREQUENT = 200_000
+#: Partners that a set meets in the first round, and the factor by which each later round allows more.
+PARTNERS, MORE_PARTNERS = 4, 8
 #: How many documents of a slice must share a shingle before it is counted as frequent.
 LOCALLY_FREQUENT = 4
 
@@ -147,15 +153,27 @@ def _verified(pairs: DataFrame, docs: DataFrame, signatures: DataFrame) -> DataF
 
 def _members_apart(keys: DataFrame, groups: DataFrame) -> DataFrame:
     """Members of keys that span several groups; of keys with the same members only one."""
-    keys = stored(keys.join(groups, "print"), "shingle-groups")
+    keys = stored(keys.select("key", "print").join(groups, "print"), "shingle-groups")
     spans = (keys.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"),
                                      F.sum(F.xxhash64("print").cast("decimal(38,0)")).alias("members"))
              .filter("low != high").groupBy("n", "members").agg(F.min("key").alias("key")))
-    return keys.join(stored(spans.select("key", "n"), "shingle-keys-apart"), "key")
+    return stored(keys.join(stored(spans.select("key", "n"), "shingle-keys-apart"), "key"), "shingle-members-apart")
 
 
-def _tree_pairs(members: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Pairs of fingerprints in different groups that signature trees cannot rule out."""
+def _first_partners(p: np.ndarray, q: np.ndarray, partners: int) -> np.ndarray:
+    """Which pairs are among the ``partners`` with the smallest ``q`` of their ``p``."""
+    order = np.lexsort((q, p))
+    starts = np.searchsorted(p[order], p[order])
+    keep = np.zeros(len(p), bool)
+    keep[order] = np.arange(len(p)) - starts < partners
+    return keep
+
+
+def _tree_pairs(members: DataFrame, signatures: DataFrame, partners: int) -> DataFrame:
+    """Pairs of fingerprints in different groups that signature trees cannot rule out.
+
+    In each block a set keeps its first ``partners``; ``more`` tells where others have to wait.
+    """
     blocks = F.ceil(F.col("n") / BLOCK).cast("long")
     block = F.pmod(F.xxhash64("print"), F.col("blocks"))
     rows = (members.withColumn("blocks", blocks).withColumn("block", block)
@@ -184,13 +202,34 @@ def _tree_pairs(members: DataFrame, signatures: DataFrame) -> DataFrame:
                 i, j = i[i < j], j[i < j]
             i, j = a[i], b[j]
             keep = still_similar([full[x] for x in i], [full[x] for x in j], sizes[i], sizes[j], PERCENT)
-            p, q = prints[i[keep]], prints[j[keep]]
+            i, j = prints[i[keep]], prints[j[keep]]
+            p, q = np.maximum(i, j), np.minimum(i, j)
             if len(p):
-                yield pa.RecordBatch.from_pydict({"p": np.maximum(p, q), "q": np.minimum(p, q)})
+                now = _first_partners(p, q, partners)
+                yield pa.RecordBatch.from_pydict({"p": p[now], "q": q[now], "more": np.full(now.sum(), not now.all())})
 
     rows = rows.join(signatures.select("print", "size", "bitmap"), "print")
-    pairs = rows.repartition(*order).sortWithinPartitions(*order).mapInArrow(traverse, "p long, q long")
-    return stored(pairs.distinct(), "shingle-pairs")
+    pairs = rows.repartition(*order).sortWithinPartitions(*order).mapInArrow(
+        traverse, "p long, q long, more boolean")
+    return stored(pairs.groupBy("p", "q").agg(F.max("more").alias("more")), "shingle-pairs")
+
+
+def _grouped(signatures: DataFrame, links: DataFrame) -> DataFrame:
+    """Each fingerprint's ``group`` by the ``links`` so far."""
+    return signatures.select("print", "doc_id").join(components(links), F.col("doc_id") == F.col("node"), "left").select(
+        "print", F.coalesce("component", "doc_id").alias("group"))
+
+
+def _all_links(links: DataFrame, keys: DataFrame, docs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """``links`` and as many more as join all sets that are linked by any path."""
+    members, partners, waiting = keys, PARTNERS, True
+    while waiting:
+        members = _members_apart(members, _grouped(signatures, links))
+        pairs = _tree_pairs(members, signatures, partners)
+        waiting = pairs.agg(F.max("more")).first()[0]
+        links = links.unionByName(_verified(pairs.select("p", "q"), docs, signatures))
+        partners *= MORE_PARTNERS
+    return links
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -211,10 +250,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     leaders = (keys.filter("print != leader").groupBy("print", "leader").agg(F.count("*").alias("n"))
                .groupBy("print").agg(F.max_by("leader", F.struct("n", "leader")).alias("q")).withColumnRenamed("print", "p"))
     links = _verified(_possible(stored(leaders, "shingle-leaders"), signatures), docs, signatures)
-    groups = signatures.select("print", "doc_id").join(components(links), F.col("doc_id") == F.col("node"), "left").select(
-        "print", F.coalesce("component", "doc_id").alias("group"))
-    pairs = _tree_pairs(_members_apart(keys.select("key", "print"), groups), signatures)
-    found = components(links.unionByName(_verified(pairs, docs, signatures)))
+    found = components(_all_links(links, keys, docs, signatures))
     groups = stored(first.join(found, F.col("doc_id") == F.col("node"), "left").select(
         "print", F.coalesce("component", "doc_id").alias("component_id")), "shingle-components")
     return described.join(groups, "print", "left").select(

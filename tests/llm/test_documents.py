@@ -64,6 +64,15 @@ def test_similar_documents_match_all_pairs(docs, rows):
     assert group[24] == group[21] == 18 and group[15] == 12
 
 
+def test_chain_of_similar_documents_takes_several_rounds(spark, monkeypatch):
+    # Made-up texts: a window that slides over one long text, so only near neighbours are similar.
+    words = [f"w{i}" for i in range(700)]
+    docs = spark.createDataFrame([(i, " ".join(words[8 * i:8 * i + 200])) for i in range(60)], "doc_id long, text string")
+    monkeypatch.setattr(similar_documents, "PARTNERS", 1)
+    monkeypatch.setattr(similar_documents, "MORE_PARTNERS", 2)
+    assert {r.component_id for r in similar_documents.similar_documents(docs).collect()} == {0}
+
+
 def test_repeated_passages_match_all_runs(docs, rows):
     first, expected = {}, {}
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):
