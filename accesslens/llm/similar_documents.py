@@ -13,9 +13,9 @@ similarity of at least 0.8.  No link between different texts is lost:
    signature trees, in blocks of bounded size, and what the trees leave is
    verified on the sets themselves.  That goes in rounds: each set first
    meets a few partners, the links found join groups, and pairs inside a
-   group need no more work.  Later rounds allow more partners, and the last
-   one is that in which no pair had to wait, so every pair of sets is either
-   decided or inside one group.
+   group need no more work.  Later rounds allow more partners and look only
+   at keys where pairs had to wait; the last one is that in which none had
+   to, so every pair of sets is either decided or inside one group.
 
 Defined results: a null text, or one without words, has an empty set and is
 linked with nothing.  Rows with the same ``doc_id`` are one document each but
@@ -172,7 +172,7 @@ def _first_partners(p: np.ndarray, q: np.ndarray, partners: int) -> np.ndarray:
 def _tree_pairs(members: DataFrame, signatures: DataFrame, partners: int) -> DataFrame:
     """Pairs of fingerprints in different groups that signature trees cannot rule out.
 
-    In each block a set keeps its first ``partners``; ``more`` tells where others have to wait.
+    In each block a set keeps its first ``partners``; where others have to wait, ``waiting`` is the key.
     """
     blocks = F.ceil(F.col("n") / BLOCK).cast("long")
     block = F.pmod(F.xxhash64("print"), F.col("blocks"))
@@ -206,12 +206,13 @@ def _tree_pairs(members: DataFrame, signatures: DataFrame, partners: int) -> Dat
             p, q = np.maximum(i, j), np.minimum(i, j)
             if len(p):
                 now = _first_partners(p, q, partners)
-                yield pa.RecordBatch.from_pydict({"p": p[now], "q": q[now], "more": np.full(now.sum(), not now.all())})
+                key = None if now.all() else rows["key"][0].as_py()
+                yield pa.RecordBatch.from_pydict({"p": p[now], "q": q[now], "waiting": pa.array([key] * int(now.sum()), pa.int64())})
 
     rows = rows.join(signatures.select("print", "size", "bitmap"), "print")
     pairs = rows.repartition(*order).sortWithinPartitions(*order).mapInArrow(
-        traverse, "p long, q long, more boolean")
-    return stored(pairs.groupBy("p", "q").agg(F.max("more").alias("more")), "shingle-pairs")
+        traverse, "p long, q long, waiting long")
+    return stored(pairs, "shingle-pairs")
 
 
 def _grouped(signatures: DataFrame, links: DataFrame) -> DataFrame:
@@ -222,14 +223,16 @@ def _grouped(signatures: DataFrame, links: DataFrame) -> DataFrame:
 
 def _all_links(links: DataFrame, keys: DataFrame, docs: DataFrame, signatures: DataFrame) -> DataFrame:
     """``links`` and as many more as join all sets that are linked by any path."""
-    members, partners, waiting = keys, PARTNERS, True
-    while waiting:
+    members, partners = keys, PARTNERS
+    while True:
         members = _members_apart(members, _grouped(signatures, links))
         pairs = _tree_pairs(members, signatures, partners)
-        waiting = pairs.agg(F.max("more")).first()[0]
-        links = links.unionByName(_verified(pairs.select("p", "q"), docs, signatures))
+        links = links.unionByName(_verified(stored(pairs.select("p", "q").distinct(), "shingle-pairs"), docs, signatures))
+        waiting = stored(pairs.filter("waiting IS NOT NULL").select(F.col("waiting").alias("key")).distinct(), "shingle-keys-waiting")
+        if waiting.isEmpty():
+            return links
+        members = members.join(waiting, "key")
         partners *= MORE_PARTNERS
-    return links
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
