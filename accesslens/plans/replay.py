@@ -76,14 +76,18 @@ def _password_changes(valid: DataFrame) -> DataFrame:
                         & (text("password") != "")).select(F.col("caller").alias("user_id"), "seq", "password")
 
 
-def token_cutoffs(reqs: DataFrame, accounts: DataFrame, max_rounds: int = 20) -> DataFrame:
-    """``caller, cut``: the seq of each user's first ok login or logout."""
+def token_cutoffs(reqs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``caller, cut``: the seq of each user's first ok login or logout.
+
+    A cut-off depends only on requests with a smaller seq, so every round
+    settles at least the earliest one still open and the rounds come to an end.
+    """
     spark = reqs.sparkSession
     work_root(spark)
     logouts = reqs.filter((F.col("action") == "logout") & F.col("caller").isNotNull()).groupBy("caller").agg(
         F.min("seq").alias("first_logout"))
     cut = None
-    for _ in range(max_rounds):
+    while True:
         pw_changes = _password_changes(_with_validity(reqs, cut))
         first_login = _ok_logins(reqs, accounts, pw_changes).groupBy(F.col("subject").alias("caller")).agg(
             F.min("seq").alias("first_login"))
@@ -96,7 +100,6 @@ def token_cutoffs(reqs: DataFrame, accounts: DataFrame, max_rounds: int = 20) ->
             if changed == 0:
                 return new_cut
         cut = new_cut
-    return cut
 
 
 def _exists_until(first_ok: DataFrame, key: str, name: str) -> DataFrame:
@@ -104,7 +107,7 @@ def _exists_until(first_ok: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def apply_api_requests(requests: DataFrame, users: DataFrame, contacts: DataFrame, addresses: DataFrame,
-                       id_col: str = "seq", max_rounds: int = 20):
+                       id_col: str = "seq"):
     """Replay every request; return ``(outcomes, users, contacts, addresses)``.
 
     Outcomes hold ``seq, action, outcome, user_id`` (the acting user when
@@ -137,7 +140,7 @@ def apply_api_requests(requests: DataFrame, users: DataFrame, contacts: DataFram
                                                F.col("reg_seq").alias("since"))))
 
     # Tokens, as of each request.
-    cut = token_cutoffs(reqs, accounts, max_rounds)
+    cut = token_cutoffs(reqs, accounts)
     reqs = _with_validity(reqs, cut)
     ok_logins = _ok_logins(reqs, accounts, _password_changes(reqs)).select(
         "seq", F.lit(True).alias("_login_ok"), "subject")
