@@ -19,6 +19,8 @@ from accesslens.sources.versioned import append_version, new_version, read_lates
 ROLLUP_COLUMNS = ("rollup", "timestamp", "group_value", "request_count",
                   "avg_response_time", "min_response_time", "max_response_time")
 
+QUARANTINE_SCHEMA = "record_id long, line string, reject_reason string, ingest_batch string"
+
 
 def write_log_batch(parsed: DataFrame, table_path: str, quarantine_path: str, batch_id: str) -> None:
     """Append one batch of parsed records: accepted rows to the log table,
@@ -60,7 +62,7 @@ def read_log_table(spark, table_path: str) -> DataFrame:
 
 def read_quarantine(spark, quarantine_path: str) -> DataFrame:
     """The quarantine's rows (latest attempt of each batch)."""
-    return read_latest(spark, quarantine_path, ["ingest_batch"]).select(*REJECT_COLUMNS)
+    return read_latest(spark, quarantine_path, ["ingest_batch"], QUARANTINE_SCHEMA).select(*REJECT_COLUMNS)
 
 
 def minute_rollups_long(logs: DataFrame) -> DataFrame:
@@ -82,8 +84,8 @@ def rollup_tables_refresh(logs: DataFrame, out_path: str, days: list | None = No
 
     Each of ``web``, ``interface`` and ``ip`` is appended under
     ``out_path/<rollup>``, partitioned by date, as a new version: for the
-    dates recomputed readers take the new rows instead of the stored ones,
-    so late rows are repaired, other dates are untouched and a rerun is
+    minutes recomputed readers take the new rows instead of the stored ones,
+    so late rows are repaired, other minutes are untouched and a rerun is
     idempotent.  Passing only the
     dates that received late rows reads just those partitions of a
     date-partitioned log table.  All three rollups come from one grouping-
@@ -104,9 +106,9 @@ def rollup_tables_refresh(logs: DataFrame, out_path: str, days: list | None = No
 
 def read_rollups_long(spark, out_path: str) -> DataFrame:
     """The stored rollup tables in the long form of :func:`minute_rollups_long`."""
-    web = read_latest(spark, f"{out_path}/web", ["date"]).drop("date")
-    iface = read_latest(spark, f"{out_path}/interface", ["date"]).drop("date")
-    ip = read_latest(spark, f"{out_path}/ip", ["date"]).drop("date")
+    web = read_latest(spark, f"{out_path}/web", ["date", "timestamp"]).drop("date")
+    iface = read_latest(spark, f"{out_path}/interface", ["date", "timestamp"]).drop("date")
+    ip = read_latest(spark, f"{out_path}/ip", ["date", "timestamp"]).drop("date")
     cols = ["timestamp", "request_count", "avg_response_time", "min_response_time", "max_response_time"]
     return (web.select(F.lit("web").alias("rollup"), F.lit(None).cast("string").alias("group_value"), *cols)
             .unionByName(iface.select(F.lit("interface").alias("rollup"),

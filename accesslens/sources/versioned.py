@@ -43,8 +43,8 @@ def append_version(df: DataFrame, path: str, partitions: list[str] | tuple[str,
 def latest(df: DataFrame, keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Rows of the latest version per ``keys`` (of the whole table when empty).
 
-    The versions present are read from the partition columns alone, so the
-    lookup is small: one row per key and version.
+    With partition columns as keys the versions present are read from the
+    folder names alone, so the lookup is small: one row per key and version.
     """
     keys = list(keys)
     if not keys:
@@ -54,6 +54,11 @@ def latest(df: DataFrame, keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
     return df.join(newest, keys + [VERSION], "left_semi").drop(VERSION)
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """Read a versioned table, keeping the latest version per ``keys``."""
-    return latest(spark.read.parquet(path), keys)
+def read_latest(spark: SparkSession, path: str, keys: list[str] | tuple[str, ...] = (),
+                schema: str | None = None) -> DataFrame:
+    """Read a versioned table, keeping the latest version per ``keys``.
+
+    A table that may have no rows yet needs its ``schema``, partition columns
+    included, as there is no file to take it from.
+    """
+    return latest((spark.read.schema(f"{schema}, {VERSION} string") if schema else spark.read).parquet(path), keys)

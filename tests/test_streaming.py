@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from accesslens.operators.access_logs import LOG_COLUMNS, log_rejects, parse_access_logs
 from accesslens.operators.log_stats import web_log_stats_1m
-from accesslens.plans.ingest import read_log_table, read_quarantine
+from accesslens.plans.ingest import (log_ingest_batch, read_log_table, read_quarantine, read_rollups_long,
+                                     rollup_tables_refresh)
 from accesslens.sources.streams import read_records_stream
 from accesslens.streaming.ingest import ingest_stream
 from accesslens.streaming.rollups import minute_rollups, read_stream_rollup, split_rollups, stream_minute_rollups
@@ -138,3 +139,27 @@ def test_stream_rollups_count_every_surely_counted_row(spark):
     for m, n in need.items():
         if m + pd.Timedelta(minutes=1) <= closed_before:
             assert streamed.get(m.to_pydatetime(), 0) >= n
+
+
+def test_batch_without_rejects_has_an_empty_quarantine(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = _records(spark)
+    good = records.join(log_rejects(records), "record_id", "left_anti")
+    log_ingest_batch(good, f"{root}/logs", f"{root}/quarantine", "first")
+    assert read_quarantine(spark, f"{root}/quarantine").count() == 0
+    assert read_log_table(spark, f"{root}/logs").count() == good.dropDuplicates(["record_id"]).count()
+
+
+def test_refresh_replaces_only_the_minutes_given(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    logs = parse_access_logs(_records(spark))
+    rollup_tables_refresh(logs, out)
+    before = read_rollups_long(spark, out)
+    minute = F.date_trunc("minute", "time")
+    one = logs.select(F.min(minute)).first()[0]
+    part = logs.filter(minute == F.lit(one))
+    rollup_tables_refresh(part.unionByName(part), out)
+    after = read_rollups_long(spark, out)
+    assert after.count() == before.count()
+    rows = after.filter("rollup = 'web'").agg(F.sum("request_count")).first()[0]
+    assert rows == logs.count() + part.count()
