@@ -7,8 +7,10 @@ counts when the document is long enough for its histogram to mean something.
 Simple counts (repeated windows, repeated lines, symbols) come with them.
 
 Defined results: a null or empty text has no words, fails the word-count rule
-and is not kept.  A null or rare language is held against the reference of the
-whole corpus.  Repeated rows are judged alike, each by itself.
+and is not kept.  A document whose language is null or rare is held against
+every language and judged by the nearest.  Where none fits, it may be in a
+language that the corpus hardly holds: then only more capitals, marks or symbols
+than in any language count against it.  Repeated rows are judged alike, each by itself.
 """
 
 from __future__ import annotations
@@ -38,8 +40,10 @@ MIN_CLASS_CHARS = 100
 MIN_COMMON_WORDS = 50
 MAX_CLASS_DISTANCE = 0.15
 MAX_WORD_DISTANCE = 0.45
-#: A language gets a reference of its own from this share of all documents, so there are at most 1,000.
-MIN_LANGUAGE_SHARE = 0.001
+#: Documents of ``MIN_CLASS_CHARS`` and more that a language needs for a reference of its own.
+MIN_LANGUAGE_DOCS = 10
+#: The driver holds no more references than this, those of the most frequent languages.
+MAX_LANGUAGES = 1000
 
 #: Lower case, upper case, blanks, sentence marks, other ASCII, other letters.  Digits
 #: are left out: a phone number or an id in a short text says nothing of its prose.
@@ -51,6 +55,8 @@ _CLASS[97:123], _CLASS[65:91], _CLASS[48:58] = 0, 1, -1
 _CLASS[[9, 10, 11, 12, 13, 32]] = 2
 _CLASS[[ord(c) for c in ".,;:!?'\"()-"]] = 3
 _CLASS[128:] = 5
+#: Upper case, sentence marks and other ASCII, which prose in any script has few of.
+_SPARSE = np.array([False, True, False, True, True, False])
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
 
@@ -158,11 +164,11 @@ def _reference(summary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def language_references(docs: DataFrame) -> dict[str | None, tuple[np.ndarray, np.ndarray]]:
-    """References of every language with its share of documents, and of all documents (key None).
+    """References of every language with enough documents, or of the whole corpus (key None) if none has.
 
     Medians keep junk documents from bending the reference they are held
     against.  Tasks sum their own documents before anything is shuffled, and
-    the driver gets at most 1,000 languages.
+    the driver gets at most ``MAX_LANGUAGES`` languages.
     """
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -170,37 +176,70 @@ def language_references(docs: DataFrame) -> dict[str | None, tuple[np.ndarray, n
             codes = batch.column("lang").cast(pa.string()).dictionary_encode()
             ids = codes.indices.fill_null(len(codes.dictionary)).to_numpy(zero_copy_only=False)
             names = codes.dictionary.to_pylist() + [None]
+            long = classes.sum(axis=1) >= MIN_CLASS_CHARS
             for i in np.unique(ids):
                 found = _summary(classes[ids == i], common[ids == i])
                 at = np.flatnonzero(found)
                 yield pa.RecordBatch.from_pydict({
                     "lang": pa.array([names[i]] * (len(at) + 1), pa.string()),
-                    "place": pa.array(np.append(at, -1)), "n": pa.array(np.append(found[at], (ids == i).sum()))})
+                    "place": pa.array(np.append(at, -1)), "n": pa.array(np.append(found[at], long[ids == i].sum()))})
 
     totals = stored(docs.select("lang", "text").mapInArrow(sums, "lang string, place long, n long")
                     .groupBy("lang", "place").agg(F.sum("n").alias("n")), "language-histograms")
-    whole = totals.groupBy("place").agg(F.sum("n").alias("n"))
-    n_docs = sum(r.n for r in whole.filter("place = -1").collect())
-    common = totals.filter((F.col("place") == -1) & F.col("lang").isNotNull() & (F.col("n") >= MIN_LANGUAGE_SHARE * n_docs))
-    rows = whole.select(F.lit(None).cast("string").alias("lang"), "place", "n").unionByName(
-        totals.join(F.broadcast(common.select("lang")), "lang").select("lang", "place", "n")).filter("place >= 0")
-    found = {None: np.zeros(N_CLASSES * (STEPS + 1) + N_COMMON, np.int64)}
-    for lang, place, n in rows.collect():
-        found.setdefault(lang, np.zeros_like(found[None]))[place] = n
+    common = (totals.filter((F.col("place") == -1) & F.col("lang").isNotNull() & (F.col("n") >= MIN_LANGUAGE_DOCS))
+              .orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).select("lang"))
+    rows = totals.filter("place >= 0").join(F.broadcast(common), "lang").select("lang", "place", "n").collect()
+    if not rows:
+        rows = totals.filter("place >= 0").groupBy("place").agg(F.sum("n").alias("n")).select(F.lit(None), "place", "n").collect()
+    found: dict[str | None, np.ndarray] = {} if rows else {None: np.zeros(N_CLASSES * (STEPS + 1) + N_COMMON, np.int64)}
+    for lang, place, n in rows:
+        found.setdefault(lang, np.zeros(N_CLASSES * (STEPS + 1) + N_COMMON, np.int64))[place] = n
     return {lang: _reference(x) for lang, x in found.items()}
 
 
+def _excess_distance(classes: np.ndarray, reference: np.ndarray) -> np.ndarray:
+    """Distance from ``reference`` by what the texts have more of among the sparse classes alone."""
+    shares, usual = classes / np.maximum(classes.sum(axis=1, keepdims=True), 1), reference / reference.sum()
+    sparse = np.maximum(shares, usual)[:, _SPARSE]
+    rest = np.maximum(1 - sparse.sum(axis=1, keepdims=True), 0)
+    usual = np.append(usual[_SPARSE], usual[~_SPARSE].sum())
+    return js_distance(np.hstack([sparse, rest]), usual[None])
+
+
+def _distances(classes: np.ndarray, common: np.ndarray, langs: list, references: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Distances of each text's classes and common words that count against it; 0 where it is too short for one."""
+    by_class, by_word = np.zeros(len(langs)), np.zeros(len(langs))
+    long, wordy = classes.sum(axis=1) >= MIN_CLASS_CHARS, common.sum(axis=1) >= MIN_COMMON_WORDS
+
+    def against(at: np.ndarray, reference: tuple) -> tuple[np.ndarray, np.ndarray]:
+        return (np.where(long[at], js_distance(classes[at], reference[0][None]), 0.0),
+                np.where(wordy[at], js_distance(common[at], reference[1][None]), 0.0))
+
+    places: dict[str | None, list[int]] = {}
+    for i, lang in enumerate(langs):
+        places.setdefault(lang if lang in references else None, []).append(i)
+    at = np.array(places.pop(None, []), np.int64)
+    for lang, own in places.items():
+        by_class[own], by_word[own] = against(own, references[lang])
+    if len(at):
+        best, excess = np.full(len(at), np.inf), np.full(len(at), np.inf)
+        for reference in references.values():
+            one, other = against(at, reference)
+            misfit = np.maximum(one / MAX_CLASS_DISTANCE, other / MAX_WORD_DISTANCE)
+            nearer = misfit < best
+            best[nearer], by_class[at[nearer]], by_word[at[nearer]] = misfit[nearer], one[nearer], other[nearer]
+            excess = np.minimum(excess, np.where(long[at], _excess_distance(classes[at], reference[0]), 0.0))
+        by_class[at[best > 1]], by_word[at[best > 1]] = excess[best > 1], 0.0
+    return by_class, by_word
+
+
 def judge(texts: pa.Array, langs: pa.Array, references: dict) -> dict[str, np.ndarray]:
     """The columns of ``REPORT`` for a slice of texts."""
     words = split_words(texts)
     out = counts(words)
     classes, common = histograms(words)
-    own = [references.get(x, references[None]) for x in langs.to_pylist()]
-    by_class = js_distance(classes, np.array([x[0] for x in own]))
-    by_word = js_distance(common, np.array([x[1] for x in own]))
     n = out["n_words"]
-    out["class_distance"] = np.where(classes.sum(axis=1) >= MIN_CLASS_CHARS, by_class, 0.0)
-    out["word_distance"] = np.where(n >= MIN_COMMON_WORDS, by_word, 0.0)
+    out["class_distance"], out["word_distance"] = _distances(classes, common, langs.to_pylist(), references)
     out["base_failed"] = (n < MIN_WORDS) | (100 * out["n_repeat_words"] > MAX_REPEATED_PERCENT * n)
     out["kept"] = (~out["base_failed"] & (out["class_distance"] <= MAX_CLASS_DISTANCE)
                    & (out["word_distance"] <= MAX_WORD_DISTANCE))

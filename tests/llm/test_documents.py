@@ -104,6 +104,25 @@ def test_quality_counts_and_verdicts(docs, rows):
     assert quality.keep_good(docs).columns == docs.columns
 
 
+def test_documents_without_a_common_language_are_judged_by_the_nearest(spark):
+    # Made-up prose, and the same in capitals with marks.
+    rng = random.Random(4)
+    french, english = "la les des été où déjà même être très côté père", "the of and to in that with this house water"
+    prose = lambda words, n=150: " ".join(rng.choice(words.split()) + rng.choice("abcdeilmnorst") * rng.randint(0, 1) for _ in range(n)) + "."
+    rows = [(i, prose(english), "en") for i in range(300)]
+    odd = [(prose(french), None), (prose(french), "fr"), (prose("집에 물을 나는 그리고 하늘 바다 사람 나무 오늘 내일 우리 모두"), None),
+           (prose(english), None), (prose(french).upper(), None), (prose(english).replace(" ", "&&& "), "xx")]
+    verdicts = lambda rows: {r.doc_id: r.kept for r in quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    expected = [True, True, True, True, False, False]
+    found = verdicts(rows + [(1000 + i, *x) for i, x in enumerate(odd)])
+    assert [found[1000 + i] for i in range(6)] == expected and all(found[i] for i in range(300))
+    # Also where a few documents are French, and where no document has a language.
+    found = verdicts(rows + [(500 + i, prose(french), "fr") for i in range(12)] + [(1000 + i, *x) for i, x in enumerate(odd)])
+    assert [found[1000 + i] for i in range(6)] == expected and all(found[500 + i] for i in range(12))
+    found = verdicts([(i, t, None) for i, t, _ in rows] + [(1000 + i, t, None) for i, (t, _) in enumerate(odd)])
+    assert [found[1000 + i] for i in range(6)] == expected
+
+
 def test_secrets_are_found_and_redacted(spark):
     # Made-up credentials.
     rows = [(1, None, 0), (2, "", 0), (3, "é AKIA" + "A1B2" * 5 + " api_key='hunter22x' token: abc", 0),
