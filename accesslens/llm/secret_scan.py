@@ -28,8 +28,18 @@ HEX = "[0-9a-f]{24,}"
 RUN = "[A-Za-z0-9+/_=-]{20,}"
 
 WINDOW = 20
-#: Entropy limits in bits per character, by the characters a run is made of.
-LIMITS = (("^[0-9+/_=-]+$", 9.0), ("^[0-9A-Fa-f]+$", 3.1), ("^[A-Za-z+/_=-]+$", 4.05), ("", 3.8))
+#: Letters of one case mixed with digits, between separators; not one or two words with numbers around them.
+MIXED_DIGITS = "|".join(
+    f"(?<![A-Za-z0-9])(?!(?:[0-9]*+{x}{{3,}}+){{1,2}}+[0-9]*+(?![A-Za-z0-9]))(?!{x}++(?![0-9]))(?=[0-9]*+{x})(?:[0-9]|{x}){{20,}}+(?![A-Za-z0-9])"
+    for x in ("[a-z]", "[A-Z]"))
+#: Letters of both cases, between separators; not words that each start with capitals.
+SHORT_WORDS = "s|An|As|At|By|Do|Id|If|In|Is|It|My|No|Of|On|Or|To|Up"
+MIXED_CASES = (f"(?<![A-Za-z0-9])(?![a-z]*+(?:[A-Z]++(?:[a-z]{{2,}}+|[a-z](?<={SHORT_WORDS})))*+[A-Z]*+(?![A-Za-z0-9]))"
+               "[A-Za-z]{20,}+(?![A-Za-z0-9])")
+#: Entropy limits in bits per character, by the characters a run is made of.  The fewer characters an
+#: alphabet has, the lower the entropy of a random key; 99% of those with 20 characters reach the mixed runs' limits.
+LIMITS = (("^[0-9+/_=-]+$", 9.0), ("^[0-9A-Fa-f]+$", 3.1), (MIXED_DIGITS, 3.3), (MIXED_CASES, 3.5),
+          ("^[A-Za-z+/_=-]+$", 4.05), ("", 3.8))
 #: Runs that look random but are not secret: UUIDs, and words or numbers joined by separators.
 ALLOWED = (
     "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",

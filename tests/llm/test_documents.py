@@ -134,6 +134,19 @@ def test_secrets_are_found_and_redacted(spark):
     assert clean[1] is None and clean[3] == "é [secret] [secret]' token: abc" and clean[4].startswith("x [secret] y 123e")
 
 
+def test_random_keys_of_narrow_alphabets_are_found(spark):
+    # Made-up keys, and readable names of the same characters.
+    rng = random.Random(6)
+    lower, upper = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    kinds = {"lower": (lower + "0123456789", 24), "upper": (upper + "0123456789", 24), "base32": (upper + "234567", 32), "letters": (lower + upper, 32)}
+    rows = [(kind, "x key-" * (i % 2) + "".join(rng.choice(chars) for _ in range(n))) for kind, (chars, n) in kinds.items() for i in range(200)]
+    names = ["covid19vaccinationcentres", "numberOfItemsInTheShoppingCart", "URLsForTheUserAccounts", "getUserAccountInformationFromRequest",
+             "/en/2024/01/17/article-12-title-of-page3", "internationalization2", "java/util/concurrent/ConcurrentHashMap"]
+    docs = spark.createDataFrame(rows + [("name", x) for x in names], "kind string, text string")
+    found = Counter(r.kind for r in secret_scan.with_secrets(docs).filter("size(spans) > 0").collect())
+    assert found["name"] == 0 and all(found[kind] >= 190 for kind in kinds), found
+
+
 @pytest.fixture(scope="module")
 def library():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
