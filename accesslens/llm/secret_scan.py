@@ -93,11 +93,23 @@ def _is_random(run: Column) -> Column:
     return F.when(allowed, False).otherwise(_best_entropy(run) >= limit)
 
 
+def _outside(span: Column, run: Column, known: Column) -> Column:
+    """The parts of a run, with their text, that lie outside the ``known`` spans and are long enough for a window."""
+    part = lambda start, end: F.struct(start.alias("start"), span["rank"].alias("rank"), end.alias("end"),
+                                       F.substring(run, start - span["start"] + 1, end - start).alias("run"))
+    inside = F.array_sort(F.filter(known, lambda x: (x["start"] < span["end"]) & (span["start"] < x["end"])))
+    none = F.struct(span["start"].alias("at"), F.array().cast("array<struct<start:int,rank:int,end:int,run:string>>").alias("parts"))
+    return F.aggregate(inside, none, lambda at, x: F.struct(
+        F.greatest(at["at"], x["end"]).alias("at"),
+        F.when(x["start"] - at["at"] >= WINDOW, F.concat(at["parts"], F.array(part(at["at"], x["start"])))).otherwise(at["parts"]).alias("parts")),
+        lambda at: F.when(span["end"] - at["at"] >= WINDOW, F.concat(at["parts"], F.array(part(at["at"], span["end"])))).otherwise(at["parts"]))
+
+
 def with_secrets(docs: DataFrame, out: str = "spans") -> DataFrame:
     """``docs`` with a column ``out``: its secrets as (start, rank, end), sorted.
 
-    ``rank`` is the kind's place in ``KINDS``.  Entropy spans that touch a span
-    of a known shape are left out, as that one already marks the secret.
+    ``rank`` is the kind's place in ``KINDS``.  Where a run holds a known shape,
+    only what lies outside that is judged by its entropy.
     """
     # One pattern sees every text.  A key or hex string is such a run too, and an
     # assignment has a colon or an equals sign, so the others see few texts.
@@ -118,10 +130,10 @@ def with_secrets(docs: DataFrame, out: str = "spans") -> DataFrame:
         *[_places(F.col(f"{k}_pieces"), F.col(f"{k}_found"), k).alias(k) for k in KINDS])
     known = F.concat(
         F.filter("assign", lambda _, i: F.length(F.get("values", i)) >= ASSIGN_VALUE_CHARS), "access", "hex")
-    random = F.filter("entropy", lambda _, i: _is_random(F.get("entropy_found", i)))
-    new = F.filter("random", lambda x: ~F.exists("known", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
-    return (places.select("row", known.alias("known"), random.alias("random"))
-            .select("row", F.array_sort(F.concat("known", new)).alias("found"))
+    parts = F.flatten(F.transform("entropy", lambda x, i: _outside(x, F.get("entropy_found", i), F.col("known"))))
+    random = F.transform(F.filter("parts", lambda x: _is_random(x["run"])), lambda x: x.dropFields("run"))
+    return (places.select("row", "entropy", "entropy_found", known.alias("known")).select("row", "known", parts.alias("parts"))
+            .select("row", F.array_sort(F.concat("known", random)).alias("found"))
             .select(*[F.col("row")[c].alias(c) for c in docs.columns if c != out], F.col("found").alias(out)))
 
 

@@ -134,6 +134,17 @@ def test_secrets_are_found_and_redacted(spark):
     assert clean[1] is None and clean[3] == "é [secret] [secret]' token: abc" and clean[4].startswith("x [secret] y 123e")
 
 
+def test_a_key_beside_a_known_shape_is_found(spark):
+    # Made-up credentials.
+    key_id, key = "AKIA" + "Q7RT" * 4, "wJa1rXUtnFEMIK7MDENGbPxRfiCYzT9q"
+    rows = [(1, f"x {key_id}/{key} y"), (2, f"my_readable_service_token={key}"), (3, f"{key}/{key_id}/short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [tuple(x) for x in r.spans] for r in secret_scan.with_secrets(docs).collect()}
+    assert found == {1: [(2, 1, 22), (22, 3, 55)], 2: [(20, 0, 58)], 3: [(0, 3, 33), (33, 1, 53)]}
+    clean = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()}
+    assert clean == {1: "x [secret][secret] y", 2: "my_readable_service_[secret]", 3: "[secret][secret]/short"}
+
+
 def test_random_keys_of_narrow_alphabets_are_found(spark):
     # Made-up keys, and readable names of the same characters.
     rng = random.Random(6)
