@@ -261,9 +261,18 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that a document with a smaller ``doc_id`` represents."""
-    others = similar_documents(docs).filter("doc_id != component_id").select(F.col("doc_id").alias("other")).distinct()
-    return docs.join(others, docs["doc_id"] == others["other"], "left_anti")
+    """``docs`` with one row of each group of near-duplicates: that with the smallest ``doc_id``, null last.
+
+    Rows are told apart by a key of their own, as several can share a ``doc_id`` or have none.
+    """
+    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "shingle-rows")
+    linked = stored(similar_documents(rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
+                    .filter("doc_id != component_id").select(F.col("doc_id").alias("key"), "component_id"), "shingle-linked-rows")
+    members = linked.unionByName(linked.select(F.col("component_id").alias("key"), "component_id").distinct())
+    named = members.join(rows.select("key", F.col("row.doc_id").alias("doc_id")), "key")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("first"))
+    others = members.select("key").join(first.select(F.col("first.key").alias("key")), "key", "left_anti")
+    return rows.join(others, "key", "left_anti").select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:

@@ -64,6 +64,15 @@ def test_similar_documents_match_all_pairs(docs, rows):
     assert group[24] == group[21] == 18 and group[15] == 12
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Made-up texts: a repeated row, copies without an id, and two texts under one id.
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(5, a), (5, a), (None, b), (None, b), (3, c), (7, c), (7, d), (None, a), (8, None), (8, None)]
+    kept = similar_documents.one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert kept.columns == ["doc_id", "text"]
+    assert Counter(map(tuple, kept.collect())) == Counter([(5, a), (None, b), (3, c), (7, d), (8, None), (8, None)])
+
+
 def test_chain_of_similar_documents_takes_several_rounds(spark, monkeypatch):
     # Made-up texts: a window that slides over one long text, so only near neighbours are similar.
     words = [f"w{i}" for i in range(700)]
