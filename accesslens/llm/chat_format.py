@@ -7,7 +7,7 @@ back.  Whole batches are assembled at once: the lengths of all segments give
 their places, and headers and contents are copied into one buffer.
 
 Defined results: turns go by ``turn`` (null first), ties by role and text.  A
-null role or text is empty.  Rows without ``conv_id`` are one conversation.
+null role or text is empty.  Each row without ``conv_id`` is a conversation of one turn.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm.storage import whole_groups
-from accesslens.llm.words import code_points, text_bytes
+from accesslens.llm.words import code_points, slices, text_bytes
 
 HEAD, AFTER_ROLE, TAIL = b"### ", b": ", b" </turn>\n"
 LEARNED_ROLE = "assistant"
@@ -67,13 +67,13 @@ def assemble(roles: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray,
 def format_conversations(turns: DataFrame) -> DataFrame:
     """(``conv_id``, ``text``, ``learned``): one text per conversation, and the
     spans of it, in code points with the end exclusive, that the loss covers."""
-    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, "conv_id"):
+    def render(groups: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+        for rows in groups:
             rows = rows.combine_chunks()
             ids, roles, texts = (rows[c].combine_chunks() for c in ("conv_id", "role", "text"))
             out, starts, begin, end = assemble(roles, texts)
-            keys = ids.fill_null(-(1 << 63)).to_numpy()
-            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            keys, single = ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False)
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]) | single)
             bounds = np.append(starts[first], len(out))
             formatted = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(out))
             chars = code_points(out)
@@ -85,8 +85,12 @@ def format_conversations(turns: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(first)), formatted.cast(pa.string()), lists], ["conv_id", "text", "learned"])
 
     turns = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", "role", "text")
-    return (turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").select("conv_id", "role", "text")
-            .mapInArrow(render, "conv_id long, text string, learned array<struct<start:long,end:long>>"))
+    columns = "conv_id long, text string, learned array<struct<start:long,end:long>>"
+    # Single turns need no other row, so they stay in the tasks that read them.
+    single = turns.filter("conv_id IS NULL").select("conv_id", "role", "text").mapInArrow(
+        lambda batches: render(pa.Table.from_batches([x]) for x in slices(batches)), columns)
+    return (turns.filter("conv_id IS NOT NULL").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+            .select("conv_id", "role", "text").mapInArrow(lambda batches: render(whole_groups(batches, "conv_id")), columns).unionByName(single))
 
 
 def plain(text: str) -> str:

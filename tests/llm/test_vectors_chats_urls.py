@@ -39,6 +39,14 @@ def test_turns_come_back(spark):
     assert [plain(found[3].text[s.start:s.end]) for s in found[3].learned] == ["é1", "<2"]
 
 
+def test_turns_without_a_conversation_stand_alone(spark):
+    # Made-up turns.
+    rows = [(None, i, "assistant", f"x{i}") for i in range(3)] + [(0, 0, "user", "a"), (0, 1, "assistant", "b")]
+    found = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r.conv_id is None, read_turns(r.text), [r.text[s.start:s.end] for s in r.learned]) for r in found) == [
+        (False, [("user", "a"), ("assistant", "b")], ["b"]), *[(True, [("assistant", f"x{i}")], [f"x{i}"]) for i in range(3)]]
+
+
 def test_rules_and_trees(spark):
     site = lambda i: f"https://shop-{i}-win.example.com/{i}{i}{i}?a={i}&b=1" if i % 3 == 0 else f"https://www.site{i}.example.org/en/page"
     rows = [(i, site(i), int(i % 3 == 0)) for i in range(300)]
