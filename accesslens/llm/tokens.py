@@ -9,7 +9,7 @@ in place.  Each distinct unit is encoded once and looked up from then on.
 from __future__ import annotations
 
 import os
-from itertools import compress
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -108,20 +108,28 @@ class Encoder:
         data, offsets = text_bytes(texts)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        cuts = np.unique(np.concatenate([offsets, _unit_borders(data)]))
-        places, raw = cuts.tolist(), data.tobytes()
+        border = np.zeros(len(data) + 1, bool)
+        border[offsets] = border[_unit_borders(data)] = True
+        cuts = np.flatnonzero(border)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        coded = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        codes, distinct = coded.indices.to_numpy(), coded.dictionary
+        places, raw = np.frombuffer(distinct.buffers()[1], np.int64)[:len(distinct) + 1].tolist(), distinct.buffers()[2].to_pybytes()
         units = [raw[a:b] for a, b in zip(places[:-1], places[1:])]
         if len(self.known) > REMEMBERED:
             self._forget()
+        which = np.fromiter(map(self.known.get, units, repeat(-1)), np.int64, len(units))
+        new = np.flatnonzero(which < 0)
         # The first and last unit of a text need not border on others like the rest do.
-        inner = np.ones(len(units), bool)
         edges = np.searchsorted(cuts, offsets)
-        inner[edges[edges < len(units)]] = inner[edges[edges > 0] - 1] = False
-        for joined in (False, True):
-            new = [u for u in dict.fromkeys(compress(units, (inner == joined).tolist())) if u not in self.known]
-            for at in range(0, len(new), 10_000):
-                self._learn(new[at:at + 10_000], joined)
-        which = np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
+        alone = np.zeros(len(units), bool)
+        alone[codes[edges[edges < len(codes)]]] = alone[codes[edges[edges > 0] - 1]] = True
+        for some, joined in ((new[alone[new]], False), (new[~alone[new]], True)):
+            for at in range(0, len(some), 10_000):
+                part = some[at:at + 10_000]
+                which[part] = len(self.known) + np.arange(len(part))
+                self._learn([units[i] for i in part.tolist()], joined)
+        which = which[codes]
         ends = self.ends[which]
         starts = np.where(which > 0, self.ends[which - 1], 0)
         total = np.concatenate([[0], np.cumsum(ends - starts)])
