@@ -106,15 +106,15 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, offsets, hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in pieces of about ``SLICE_BYTES`` of text, so that memory
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in pieces of about ``size`` bytes of text, so that memory
     follows the longest text and not the batch size."""
     for batch in batches:
         lengths = batch.column(column).cast(pa.large_string())
         sizes = np.frombuffer(lengths.buffers()[1], np.int64)[lengths.offset:lengths.offset + len(lengths) + 1]
         at = 0
         while at < len(batch):
-            to = max(at + 1, int(np.searchsorted(sizes, sizes[at] + SLICE_BYTES, "right")) - 1)
+            to = max(at + 1, int(np.searchsorted(sizes, sizes[at] + size, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
 
