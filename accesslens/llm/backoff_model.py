@@ -120,6 +120,11 @@ def discounts(tally: np.ndarray) -> np.ndarray:
     return np.array([0.0, *[0.5] * (DISCOUNTED + 1)])
 
 
+def _tally(_: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """How many keys have a count of 0, 1, ..., one more than is discounted, and of more."""
+    return np.bincount(np.minimum(sums[:, 0], DISCOUNTED + 2).astype(np.int64), minlength=DISCOUNTED + 3)
+
+
 class Model:
     """The numbers that all tasks need: corpus sizes and discounts."""
 
@@ -211,9 +216,9 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                 yield from deal(WORDS, own.id, own.words, [own.word_counts()], word_bits)
                 yield from deal(PAIRS, own.id, own.pair_keys, [own.pair_counts()], pair_bits)
 
-    counts = stored(add_up(blocks.mapInArrow(keys, KEYS), DISCOUNTED + 2), "word-counts")
+    counts = stored(add_up(blocks.mapInArrow(keys, KEYS), _tally), "word-counts")
     tallies = {WORDS: np.zeros(DISCOUNTED + 3), PAIRS: np.zeros(DISCOUNTED + 3)}
-    for kind, count, n in counts.select("kind", F.posexplode("tally")).groupBy("kind", "pos").agg(F.sum("col")).collect():
+    for kind, count, n in counts.select("kind", F.posexplode("notes")).groupBy("kind", "pos").agg(F.sum("col")).collect():
         tallies[kind][count] = n
     model = Model(n_tokens[0], tallies[WORDS], tallies[PAIRS])
     by_block = blocks.groupBy("block")

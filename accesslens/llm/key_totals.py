@@ -9,7 +9,7 @@ keys as cheap as rare ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 #: Keys that one group of :func:`add_up` holds on average.
 GROUP_KEYS = 1_000_000
 KEYS = "kind int, part long, block long, keys binary, amounts binary"
-SUMS = "kind int, part long, block long, sums binary, first binary, tally array<long>"
+SUMS = "kind int, part long, block long, sums binary, first binary, notes array<long>"
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -56,13 +56,12 @@ def deal(kind: int, block: int, keys: np.ndarray, amounts: list[np.ndarray], bit
         "amounts": pa.array([pack(amounts[a:b]) for a, b in zip(starts, ends)], pa.binary())})
 
 
-def add_up(rows: DataFrame, tallied: int = 0) -> DataFrame:
+def add_up(rows: DataFrame, note: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """``SUMS`` for rows of ``KEYS``, one row for each.
 
     ``first`` marks, bit by bit, the keys for which this block was chosen
-    among all that hold them.  With ``tallied``, one row of each group also
-    says how many distinct keys have a first sum of 0, 1, ... and of
-    ``tallied`` or more.
+    among all that hold them.  One row of each group also has what ``note``
+    says of the group's distinct keys and their sums, a row per key.
     """
     def add(group: pa.Table) -> pa.Table:
         group = group.sort_by("block")
@@ -78,13 +77,13 @@ def add_up(rows: DataFrame, tallied: int = 0) -> DataFrame:
         back[order] = np.repeat(sums, np.diff(np.append(starts, len(keys))), axis=0)
         first = np.zeros(len(keys), bool)
         first[order[starts]] = True
-        tally = [np.bincount(np.minimum(sums[:, 0], tallied).astype(np.int64), minlength=tallied + 1).tolist()] if tallied else [None]
+        notes = [note(keys[order[starts]], sums).tolist() if note else None]
         spans = list(zip(bounds[:-1], bounds[1:]))
         return pa.table({
             "kind": group["kind"], "part": group["part"], "block": group["block"],
             "sums": pa.array([pack(back[a:b]) for a, b in spans], pa.binary()),
             "first": pa.array([np.packbits(first[a:b]).tobytes() for a, b in spans], pa.binary()),
-            "tally": pa.array(tally + [None] * (len(spans) - 1), pa.list_(pa.int64()))})
+            "notes": pa.array(notes + [None] * (len(spans) - 1), pa.list_(pa.int64()))})
 
     return rows.groupBy("kind", "part").applyInArrow(add, SUMS)
 

@@ -18,7 +18,7 @@ from accesslens.llm.words import _BLANK, text_bytes
 
 #: Units remembered before the table starts anew, to bound its memory.
 REMEMBERED = 1_000_000
-_encoders: dict[int, Encoder] = {}
+_encoders: dict[tuple, Encoder] = {}
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -30,11 +30,11 @@ def tokenizer_json(path: str | None = None) -> str:
         return file.read()
 
 
-def encoder(definition: str) -> Encoder:
-    """The process's encoder for a tokenizer file's text."""
-    key = hash(definition)
+def encoder(definition: str, special: bool = True) -> Encoder:
+    """The process's encoder for a tokenizer file's text; without ``special``, texts never give special tokens."""
+    key = hash(definition), special
     if key not in _encoders:
-        _encoders[key] = Encoder(definition)
+        _encoders[key] = Encoder(definition, special)
     return _encoders[key]
 
 
@@ -65,13 +65,14 @@ def token_bytes(library) -> list[bytes]:
 
 
 class Encoder:
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special: bool = True):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
+        self.library.encode_special_tokens = not special
         #: Bytes of text that each id stands for.
         self.pieces = token_bytes(self.library)
         self.sizes = np.array([len(x) for x in self.pieces])
