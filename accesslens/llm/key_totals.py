@@ -23,13 +23,15 @@ SUMS = "kind int, part long, block long, sums binary, first binary, notes array<
 
 
 def pack(values: np.ndarray) -> bytes:
-    """The bytes of ``values``, first bytes first, which compress far better than in their usual order."""
-    return np.ascontiguousarray(values.reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    """``values``, compressed: all first bytes, then all second ones and so on, which takes far less than their usual order."""
+    planes = np.ascontiguousarray(np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T)
+    return planes.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
 
 
 def run_starts(ordered: np.ndarray) -> np.ndarray:
@@ -52,7 +54,7 @@ def deal(kind: int, block: int, keys: np.ndarray, amounts: list[np.ndarray], bit
     ends = np.append(starts[1:], len(keys))
     yield pa.RecordBatch.from_pydict({
         "kind": np.full(len(starts), kind, np.int32), "part": part[starts], "block": np.full(len(starts), block, np.int64),
-        "keys": pa.array([keys[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+        "keys": pa.array([pack(keys[a:b]) for a, b in zip(starts, ends)], pa.binary()),
         "amounts": pa.array([pack(amounts[a:b]) for a, b in zip(starts, ends)], pa.binary())})
 
 
@@ -65,10 +67,10 @@ def add_up(rows: DataFrame, note: Callable[[np.ndarray, np.ndarray], np.ndarray]
     """
     def add(group: pa.Table) -> pa.Table:
         group = group.sort_by("block")
-        keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["keys"]]
+        keys = [unpack(x.as_py(), np.uint64) for x in group["keys"]]
         bounds = np.cumsum([0, *map(len, keys)])
         keys = np.concatenate(keys)
-        amounts = np.concatenate([unpack(x.as_buffer(), np.float64).reshape(b - a, -1)
+        amounts = np.concatenate([unpack(x.as_py(), np.float64).reshape(b - a, -1)
                                   for x, a, b in zip(group["amounts"], bounds[:-1], bounds[1:])])
         order = np.argsort(keys, kind="stable")
         starts = run_starts(keys[order])
@@ -91,6 +93,6 @@ def add_up(rows: DataFrame, note: Callable[[np.ndarray, np.ndarray], np.ndarray]
 def sums_of(rows: pa.Table, kind: int, columns: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """A block's sums of one kind, a row per key in ascending order, and which keys it was chosen for."""
     own = rows.filter(pc.equal(rows["kind"], kind)).sort_by("part")
-    sums = [unpack(x.as_buffer(), np.float64).reshape(-1, columns) for x in own["sums"]]
+    sums = [unpack(x.as_py(), np.float64).reshape(-1, columns) for x in own["sums"]]
     first = [np.unpackbits(np.frombuffer(x.as_buffer(), np.uint8), count=len(s)).astype(bool) for x, s in zip(own["first"], sums)]
     return np.concatenate([np.zeros((0, columns)), *sums]), np.concatenate([np.zeros(0, bool), *first])
