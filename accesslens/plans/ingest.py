@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from accesslens.operators.access_logs import LOG_COLUMNS, REJECT_COLUMNS, parse_records
 from accesslens.operators.log_stats import interface_stats_1m, ip_stats_1m, web_log_stats_1m
+from accesslens.session import new_work_path
+from accesslens.sources.log_table import visible_rows
 from accesslens.sources.versioned import append_version, new_version, read_latest
 
 ROLLUP_COLUMNS = ("rollup", "timestamp", "group_value", "request_count",
@@ -57,7 +59,7 @@ def log_ingest_batch(records: DataFrame, table_path: str, quarantine_path: str,
 
 def read_log_table(spark, table_path: str) -> DataFrame:
     """The log table's rows (latest attempt of each batch), without storage columns."""
-    return read_latest(spark, table_path, ["ingest_batch"]).select(*LOG_COLUMNS)
+    return visible_rows(spark, table_path).select(*LOG_COLUMNS)
 
 
 def read_quarantine(spark, quarantine_path: str) -> DataFrame:
@@ -116,3 +118,26 @@ def read_rollups_long(spark, out_path: str) -> DataFrame:
             .unionByName(ip.select(F.lit("ip").alias("rollup"),
                                    F.col("ip_address").alias("group_value"), *cols))
             .select(*ROLLUP_COLUMNS))
+
+
+def rollup_repair(logs: DataFrame, out_path: str, minutes: DataFrame | None = None) -> DataFrame:
+    """Count the minutes of stored rollups anew from the log table, in the same tables.
+
+    That adds late rows, which the stream dropped, and minutes it has not closed.
+    ``minutes`` (one column, ``timestamp``) limits the repair to these minutes;
+    all others stay as they are.  Returns every rollup row after the repair with
+    ``streamed_count``, its request count before, NULL where there was no row.
+    """
+    spark = logs.sparkSession
+    # Written down first: two readings of one folder in a single query may share their list of files.
+    counts = new_work_path(spark, "rollup-counts")
+    read_rollups_long(spark, out_path).select(
+        "rollup", "timestamp", F.col("group_value").alias("_group"), F.col("request_count").alias("streamed_count")).write.parquet(counts)
+    before = spark.read.parquet(counts)
+    if minutes is not None:
+        logs = logs.join(minutes.select(F.col("timestamp").alias("_minute")).distinct(),
+                         F.date_trunc("minute", "time") == F.col("_minute"), "left_semi")
+    rollup_tables_refresh(logs, out_path)
+    after = read_rollups_long(spark, out_path)
+    same = [after[c] == before[c] for c in ("rollup", "timestamp")] + [after["group_value"].eqNullSafe(before["_group"])]
+    return after.join(before, same, "left").select(*[after[c] for c in ROLLUP_COLUMNS], "streamed_count")

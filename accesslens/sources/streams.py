@@ -20,15 +20,19 @@ def read_records_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def read_log_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Access-log text files (rotated files included), one record per line.
+def read_log_files(spark: SparkSession, path: str, streaming: bool = False, max_files: int | None = None) -> DataFrame:
+    """Access-log text files in ``path`` and its subfolders (rotated files included), one record per line.
 
-    Returns ``line``, ``source_file`` and ``arrival_time`` (the file's
-    modification time).  Spark reads whole files: a file that is still
+    Returns ``line``, ``source_file``, ``block_start`` (where the part of the
+    file that was read in one piece starts) and ``arrival_time`` (the file's
+    modification time).  ``max_files`` bounds a micro-batch of a stream.  Spark reads whole files: a file that is still
     being written is picked up once it is rotated into ``path``.
     """
     reader = spark.readStream if streaming else spark.read
-    df = reader.format("text").load(path)
+    if streaming and max_files:
+        reader = reader.option("maxFilesPerTrigger", int(max_files))
+    df = reader.format("text").option("recursiveFileLookup", True).load(path)
     return df.select(F.col("value").alias("line"),
                      F.col("_metadata.file_path").alias("source_file"),
+                     F.col("_metadata.file_block_start").alias("block_start"),
                      F.col("_metadata.file_modification_time").alias("arrival_time"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from accesslens.sources.versioned import append_version, new_version, read_latest, stream_batch_key
+from accesslens.sources.versioned import append_version, new_version, read_latest
 
 GROUPING = {3: "web", 1: "interface", 2: "ip"}
 
@@ -58,9 +58,10 @@ def stream_minute_rollups(logs: DataFrame, out_path: str, checkpoint: str, laten
                           trigger: dict | None = None) -> StreamingQuery:
     """Start the rollup query; closed minutes are appended under ``out_path/<rollup>``.
 
-    Each micro-batch's closed minutes are appended under their batch id as
-    a new version, so a replayed batch supersedes its own earlier output
-    for readers (:func:`read_stream_rollup`) instead of adding to it.
+    The tables have the layout of the batch refresh: each micro-batch's
+    minutes are appended as a new version, and readers take every minute from
+    its newest version.  So a replayed batch takes the place of its own earlier
+    output, and a batch repair that of the minutes it covers.
     """
     agg = minute_rollups(logs, lateness)
 
@@ -69,8 +70,7 @@ def stream_minute_rollups(logs: DataFrame, out_path: str, checkpoint: str, laten
         try:
             version = new_version()
             for name, df in split_rollups(batch).items():
-                append_version(df.withColumn("stream_batch", F.lit(stream_batch_key(checkpoint, batch_id))),
-                               f"{out_path}/{name}", ["stream_batch"], version)
+                append_version(df.withColumn("date", F.to_date("timestamp")), f"{out_path}/{name}", ["date"], version)
         finally:
             batch.unpersist()
 
@@ -79,5 +79,5 @@ def stream_minute_rollups(logs: DataFrame, out_path: str, checkpoint: str, laten
 
 
 def read_stream_rollup(spark, out_path: str, name: str) -> DataFrame:
-    """One rollup table written by :func:`stream_minute_rollups`."""
-    return read_latest(spark, f"{out_path}/{name}", ["stream_batch"]).drop("stream_batch")
+    """One rollup table, each minute from its newest version."""
+    return read_latest(spark, f"{out_path}/{name}", ["date", "timestamp"]).drop("date")

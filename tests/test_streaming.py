@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from accesslens.operators.access_logs import LOG_COLUMNS, log_rejects, parse_access_logs
 from accesslens.operators.log_stats import web_log_stats_1m
-from accesslens.plans.ingest import (log_ingest_batch, read_log_table, read_quarantine, read_rollups_long,
-                                     rollup_tables_refresh)
+from accesslens.plans.ingest import (log_ingest_batch, minute_rollups_long, read_log_table, read_quarantine,
+                                     read_rollups_long, rollup_repair, rollup_tables_refresh)
 from accesslens.sources.streams import read_records_stream
 from accesslens.streaming.ingest import ingest_stream
 from accesslens.streaming.rollups import minute_rollups, read_stream_rollup, split_rollups, stream_minute_rollups
@@ -163,3 +163,34 @@ def test_refresh_replaces_only_the_minutes_given(spark):
     assert after.count() == before.count()
     rows = after.filter("rollup = 'web'").agg(F.sum("request_count")).first()[0]
     assert rows == logs.count() + part.count()
+
+
+def test_repair_completes_streamed_minutes_in_place(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = _records(spark)
+    logs = parse_access_logs(records)
+    want = {tuple(r)[:4]: r for r in minute_rollups_long(logs).collect()}
+
+    def stream():
+        rows = parse_access_logs(read_records_stream(spark, f"{root}/landing", max_files_per_trigger=1))
+        stream_minute_rollups(rows, f"{root}/out", f"{root}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+
+    for _ in _land_in_three(spark, records, f"{root}/landing"):
+        stream()
+    late = logs.select(F.date_trunc("minute", "time").alias("timestamp")).distinct().orderBy("timestamp").limit(5)
+    before = {tuple(r)[:3]: r.request_count for r in read_rollups_long(spark, f"{root}/out").collect()}
+    some = rollup_repair(logs, f"{root}/out", late).collect()
+    five = {r.timestamp for r in late.collect()}
+    assert {tuple(r)[:4] for r in some if r.timestamp in five} == {k for k in want if k[1] in five}
+    assert {tuple(r)[:3]: r.request_count for r in some if r.timestamp not in five} == {k: n for k, n in before.items() if k[1] not in five}
+    for streamed in (before, {k[:3]: k[3] for k in want}):
+        found = rollup_repair(logs, f"{root}/out").collect()
+        assert {tuple(r)[:4] for r in found} == set(want) and len(found) == len(want)
+        assert all(r.streamed_count is None or r.streamed_count <= r.request_count for r in found)
+    assert {tuple(r)[:3]: r.streamed_count for r in found} == streamed
+    # The stream goes on: a row much later closes the minutes that were open.
+    last = records.orderBy(F.desc("record_id")).limit(1)
+    far = last.withColumn("line", F.lit('10.0.0.1 - - [20/Mar/2026:00:00:00 +0000] time:0.1 s "GET / HTTP/1.1" 200 1 "-" "made up"'))
+    far.withColumn("record_id", F.col("record_id") + 1).write.mode("append").parquet(f"{root}/landing")
+    stream()
+    assert {tuple(r)[:3] for r in read_rollups_long(spark, f"{root}/out").collect()} >= {k[:3] for k in want}
