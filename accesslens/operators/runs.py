@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.operators.neighbours import previous_values
+from accesslens.operators.snapshots import of_kind, parse_consumer_listings
 
 BASELINE, CANDIDATE = "reference", "custom"
+#: HTTP status of a request that got no answer.
+FAILED_STATUS = "000"
 
 # Pipeline components per architecture: a container belongs to a component
 # when its name contains one of the substrings, case-insensitively.
@@ -39,7 +42,9 @@ MEMORY_UNITS = {"B": 1, "kB": 1000, "KiB": 1024, "MB": 10**6, "MiB": 2**20, "GB"
 
 
 def _percent(text: Column) -> Column:
-    return F.regexp_replace(text, "%$", "").try_cast("double")
+    # A cast alone would also take a type suffix, as in "5d".
+    number = F.regexp_extract(text, r"\A\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*%?\z", 1)
+    return number.try_cast("double")
 
 
 def clean_container_stats(stats: DataFrame) -> DataFrame:
@@ -238,3 +243,42 @@ def comparison_table(stats: DataFrame, db: DataFrame, timings: DataFrame) -> Dat
                          change.alias("change_percent"), verdict.alias("verdict"))
     return (usage.unionByName(compare_means(db, "avg_query_time_ms"))
             .unionByName(compare_means(timings, "load_time_ms")))
+
+
+def run_measures(results: DataFrame, stats: DataFrame, db: DataFrame, timings: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """``architecture, run_id, measure, value``: every measure of every run that has one.
+
+    ``achieved_rate`` is the run's overall rate, ``failed_percent`` the share of
+    requests without an answer, ``max_consumer_lag`` the largest lag of any
+    consumer; all others are means over the run's samples.
+    """
+    run = ["architecture", "run_id"]
+
+    def means(df: DataFrame, **columns: Column) -> DataFrame:
+        found = df.groupBy(*run).agg(*[F.avg(c).cast("double").alias(name) for name, c in columns.items()])
+        return found.unpivot(run, list(columns), "measure", "value")
+
+    final = achieved_rate(results).filter("is_final").select(*run, F.lit("achieved_rate").alias("measure"), F.col("rate").alias("value"))
+    usage = tagged_usage_samples(stats).groupBy(*run, "component").agg(
+        F.avg("cpu_percent").alias("cpu_"), F.avg("mem_percent").alias("mem_")).unpivot([*run, "component"], ["cpu_", "mem_"], "kind", "value")
+    lags = parse_consumer_listings(snapshots).groupBy("snapshot_id").agg(F.max("lag").alias("lag"))
+    lags = lags.join(of_kind(snapshots, "consumer_listing").select("snapshot_id", "architecture", "run_id"), "snapshot_id")
+    parts = [
+        final,
+        means(results, failed_percent=F.when(F.col("http_status") == FAILED_STATUS, 100.0).otherwise(0.0),
+              response_time_ms=F.col("response_time_ms")),
+        means(db, avg_query_time_ms=F.col("avg_query_time_ms")),
+        means(timings, load_time_ms=F.col("load_time_ms")),
+        usage.select(*run, F.concat("kind", "component").alias("measure"), "value"),
+        lags.groupBy(*run).agg(F.max("lag").cast("double").alias("value")).select(*run, F.lit("max_consumer_lag").alias("measure"), "value"),
+    ]
+    return reduce(DataFrame.unionByName, parts).filter(F.col("value").isNotNull())
+
+
+def benchmark_history(measures: DataFrame) -> DataFrame:
+    """Each measure of a run beside its value in the architecture's previous run that has it."""
+    order = Window.partitionBy("architecture", "measure").orderBy("run_id")
+    before = F.lag("value").over(order)
+    return measures.select("architecture", "run_id", "measure", "value", F.lag("run_id").over(order).alias("previous_run_id"),
+                           before.alias("previous_value")).withColumn(
+        "change_percent", change_and_verdict(F.col("previous_value"), F.col("value"))[0])

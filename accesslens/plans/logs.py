@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.functions.sql_functions import register_sql_functions
 from accesslens.operators import access_logs as ops
-from accesslens.operators import log_stats
+from accesslens.operators import log_stats, routes
 from accesslens.plans import ingest
 from accesslens.session import new_work_path, use_utc
 from accesslens.sources.tables import read_table
@@ -93,3 +93,13 @@ def rollup_tables_refresh(spark: SparkSession, base: str) -> DataFrame:
     out = new_work_path(spark, "rollups")
     ingest.rollup_tables_refresh(logs, out)
     return ingest.read_rollups_long(spark, out)
+
+
+def route_daily_report(spark: SparkSession, base: str) -> DataFrame:
+    """Requests, errors, response-time percentiles and bytes per day, method and API route."""
+    return routes.route_daily_report(_logs(spark, base))
+
+
+def traffic_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Minutes in which a route's request count leaves its usual range."""
+    return routes.traffic_anomalies(_logs(spark, base))

@@ -94,3 +94,11 @@ def benchmark_comparison(spark: SparkSession, base: str) -> DataFrame:
     run_benchmark_comparison(_t(spark, base, "container_stats"), _t(spark, base, "db_samples"),
                              _t(spark, base, "dashboard_timings"), out)
     return read_latest(spark, f"{out}/comparison")
+
+
+def benchmark_history(spark: SparkSession, base: str) -> DataFrame:
+    """Write the history of all runs' measures into a fresh location and return it."""
+    names = ("load_results", "container_stats", "db_samples", "dashboard_timings", "collector_snapshots")
+    out = new_work_path(spark, "benchmark-history")
+    append_version(ops.benchmark_history(ops.run_measures(*[_t(spark, base, n) for n in names])), out)
+    return read_latest(spark, out)

@@ -134,3 +134,40 @@ SELECT record_id,
        ELSE MAP {{}}::MAP(VARCHAR, VARCHAR) END AS parsed
 FROM ({PARSED_RECORDS_SQL}) p
 """
+
+# The API route of each log row; ids are any one part of the path.
+_ROUTED = f"""
+SELECT *, {_RT} AS rt, CASE
+         WHEN url IN ('/api/users', '/api/users/_login', '/api/users/_current', '/api/contacts') THEN url
+         WHEN url[:14] = '/api/contacts/' THEN CASE
+           WHEN len(parts) = 4 AND parts[4] <> '' THEN '/api/contacts/:contactId'
+           WHEN len(parts) = 5 AND parts[4] <> '' AND parts[5] = 'addresses' THEN '/api/contacts/:contactId/addresses'
+           WHEN len(parts) = 6 AND parts[4] <> '' AND parts[5] = 'addresses' AND parts[6] <> ''
+             THEN '/api/contacts/:contactId/addresses/:addressId'
+           ELSE 'other' END
+         ELSE 'other' END AS route
+FROM (SELECT *, string_split(url, '/') AS parts FROM ({PARSE_ACCESS_LOGS_SQL}) l) p
+"""
+
+ROUTE_DAILY_REPORT_SQL = f"""
+SELECT CAST(time AS DATE) AS day, method, route, count(*) AS request_count,
+       count(*) FILTER (WHERE response_code BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (WHERE response_code BETWEEN 500 AND 599) AS server_errors,
+       quantile_cont(rt, 0.5) AS p50_response_time, quantile_cont(rt, 0.95) AS p95_response_time,
+       quantile_cont(rt, 0.99) AS p99_response_time, CAST(sum(response_byte) AS BIGINT) AS response_bytes
+FROM ({_ROUTED}) r GROUP BY 1, 2, 3
+"""
+
+# Every minute of every route against the hour before it, in whole numbers.
+TRAFFIC_ANOMALIES_SQL = f"""
+WITH r AS MATERIALIZED (SELECT date_trunc('minute', time) AS minute, route FROM ({_ROUTED}) x),
+span AS (SELECT min(minute) AS a, max(minute) AS b FROM r),
+grid AS (SELECT route, unnest(generate_series(a, b, INTERVAL 1 MINUTE)) AS minute, a FROM (SELECT DISTINCT route FROM r) d, span),
+counts AS (SELECT route, minute, count(*) AS n FROM r GROUP BY 1, 2),
+filled AS (SELECT g.route, g.minute, g.a, CAST(coalesce(n, 0) AS HUGEINT) AS c FROM grid g LEFT JOIN counts USING (route, minute)),
+sums AS (SELECT *, CAST(sum(c) OVER w AS HUGEINT) AS s, CAST(sum(c * c) OVER w AS HUGEINT) AS q FROM filled
+         WINDOW w AS (PARTITION BY route ORDER BY minute ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING))
+SELECT minute AS timestamp, route, CAST(c AS BIGINT) AS request_count, s / 60.0 AS expected_count,
+       CASE WHEN 60 * q > s * s THEN (60 * c - s) / sqrt(CAST(60 * q - s * s AS DOUBLE)) END AS score
+FROM sums WHERE minute >= a + INTERVAL 60 MINUTE AND (60 * c - s) * (60 * c - s) > 9 * (60 * q - s * s)
+"""

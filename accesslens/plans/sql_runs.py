@@ -1,5 +1,7 @@
 """DuckDB SQL stating independently what they return, for the benchmark-run queries."""
 
+from accesslens.plans.sql_snapshots import PARSE_CONSUMER_LISTINGS_SQL
+
 # Pipeline component rules as rows: architecture, component, name substring.
 COMPONENT_RULES_SQL = """
 SELECT * FROM (VALUES
@@ -141,3 +143,23 @@ SELECT measure, b::DOUBLE AS baseline_mean, c::DOUBLE AS candidate_mean,
          AS verdict
 FROM means
 """
+
+# Every measure of every run beside its value in the previous run of the architecture that has it.
+BENCHMARK_HISTORY_SQL = f"""
+WITH measures AS (
+  SELECT architecture, run_id, 'achieved_rate' AS measure, rate AS value FROM ({ACHIEVED_RATE_SQL}) a WHERE is_final
+  UNION ALL SELECT architecture, run_id, 'failed_percent', 100.0 * count(*) FILTER (WHERE http_status = '000') / count(*)
+            FROM load_results GROUP BY 1, 2
+  UNION ALL SELECT architecture, run_id, 'response_time_ms', avg(response_time_ms) FROM load_results GROUP BY 1, 2
+  UNION ALL SELECT architecture, run_id, 'avg_query_time_ms', avg(avg_query_time_ms) FROM db_samples GROUP BY 1, 2
+  UNION ALL SELECT architecture, run_id, 'load_time_ms', avg(load_time_ms) FROM dashboard_timings GROUP BY 1, 2
+  UNION ALL SELECT architecture, run_id, 'cpu_' || component, avg(cpu_percent) FROM ({_TAGGED}) t GROUP BY 1, 2, 3
+  UNION ALL SELECT architecture, run_id, 'mem_' || component, avg(mem_percent) FROM ({_TAGGED}) t GROUP BY 1, 2, 3
+  UNION ALL SELECT s.architecture, s.run_id, 'max_consumer_lag', max(lag)
+            FROM ({PARSE_CONSUMER_LISTINGS_SQL}) l JOIN collector_snapshots s USING (snapshot_id) GROUP BY 1, 2),
+known AS (SELECT architecture, run_id, measure, CAST(value AS DOUBLE) AS value FROM measures WHERE value IS NOT NULL)
+SELECT k.*, p.run_id AS previous_run_id, p.value AS previous_value,
+       CASE WHEN p.value > 0 THEN (k.value - p.value) / p.value * 100 END AS change_percent
+FROM known k LEFT JOIN known p ON p.architecture = k.architecture AND p.measure = k.measure AND p.run_id = (
+  SELECT max(o.run_id) FROM known o WHERE o.architecture = k.architecture AND o.measure = k.measure AND o.run_id < k.run_id)
+"""
