@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.llm.storage import sorted_groups
-from accesslens.llm.tokens import Encoder, encoder, tokenizer_json
+from accesslens.llm.tokens import SLICE_BYTES, Encoder, encoder, tokenizer_json
 from accesslens.llm.words import slices
 from accesslens.sources.tables import read_table
 
@@ -108,13 +108,13 @@ def encode_documents(docs: DataFrame, definition: str, digest: bool = False) ->
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(definition)
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             ids, bounds = tokens.encode(batch.column("text"))
             yield rows(tokens, batch.column("doc_id").to_pylist(), [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])])
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(definition)
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             ids, bounds = tokens.encode(batch.column("text"))
             parts = [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("row", "leaf", "doc_id")], pa.array(parts, pa.binary())],

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from accesslens.session import new_work_path
 
 
+#: Rows that Python workers get at once: few enough for long texts.
+BATCH_ROWS = 2000
 #: Lets Spark delete a query's shuffle files when it ends, not when the driver's memory is next collected.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -27,12 +29,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     The shuffles behind it are of no more use then, so their disk is freed.
     """
     spark = df.sparkSession
-    path, before = new_work_path(spark, name), spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
+    path, settings = new_work_path(spark, name), {FREE_SHUFFLES: "true", "spark.sql.execution.arrow.maxRecordsPerBatch": str(BATCH_ROWS)}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.key_totals import KEYS, add_up, deal, key_bits, pack, run_starts, sums_of, unpack
 from accesslens.llm.storage import stored
-from accesslens.llm.tokens import encoder, tokenizer_json
+from accesslens.llm.tokens import SLICE_BYTES, encoder, tokenizer_json
 from accesslens.llm.words import slices, text_bytes
 from accesslens.sources.tables import read_table
 
@@ -174,7 +174,7 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
         if key not in _aligners:
             _aligners[key] = Aligner(definition, model)
         part = TaskContext.get().partitionId()
-        for number, batch in enumerate(slices(batches)):
+        for number, batch in enumerate(slices(batches, size=SLICE_BYTES)):
             found = _aligners[key].align(batch.column("text"))
             yield pa.RecordBatch.from_pydict({"block": [(part << 32) + number], "doc_ids": [batch.column("doc_id").to_pylist()]} | {
                 name: [x.tolist() if isinstance(x, np.ndarray) else x] for name, x in found.items()}, schema)

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from accesslens.llm.tokens import encoder, tokenizer_json
+from accesslens.llm.tokens import SLICE_BYTES, encoder, tokenizer_json
 from accesslens.llm.words import slices
 from accesslens.session import new_work_path
 from accesslens.sources.tables import read_table
@@ -93,7 +93,7 @@ def write_tokens(docs: DataFrame, path: str, definition: str) -> None:
     """Encode all texts and write them to ``path`` in ascending ``doc_id`` order."""
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, part = encoder(definition), TaskContext.get().partitionId()
-        for number, batch in enumerate(slices(batches)):
+        for number, batch in enumerate(slices(batches, size=SLICE_BYTES)):
             ids, bounds = tokens.encode(batch.column("text"))
             ids = np.insert(ids, bounds[1:], END_ID)
             yield pa.RecordBatch.from_pydict({

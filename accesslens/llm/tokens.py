@@ -16,6 +16,8 @@ import pyarrow as pa
 
 from accesslens.llm.words import _BLANK, text_bytes
 
+#: Larger than for hashing words, as each slice looks up its distinct units.
+SLICE_BYTES = 2_000_000
 #: Units remembered before the table starts anew, to bound its memory.
 REMEMBERED = 1_000_000
 _encoders: dict[tuple, Encoder] = {}

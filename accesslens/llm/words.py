@@ -14,7 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+#: Hashing takes about a hundred bytes of memory for each byte of a slice.
+SLICE_BYTES = 500_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _GRAM_BASE = 0xC2B2AE3D27D4EB4F | 1
 _BLANK = np.zeros(256, bool)
