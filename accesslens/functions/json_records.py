@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from accesslens.functions.numbers import to_double
+
 # The 23 fields of a structured request record, in order, with their types.
 # Text fields default to '', numbers to 0.
 RECORD_FIELDS = [
@@ -17,29 +19,29 @@ RECORD_FIELDS = [
     ("referrer", "string"), ("request_id", "string"), ("msg", "string"), ("level", "string"),
 ]
 
-_CORRUPT = "_corrupt_record"
-
 
 def parse_record(payload: Column) -> Column:
-    """Struct of the 23 fields as raw text plus ``_corrupt_record``.
+    """Struct of the 23 fields as raw text; NULL when the payload is not one JSON object.
 
-    ``_corrupt_record`` is set when the payload is not a JSON object (cut
-    off, a bare value, an array or ``null``); every field is read as text
-    so that type coercion is explicit afterwards.
+    The parser stops where a value ends, so the payload is read as the only
+    element of an array: text behind the object then breaks it.  Every field is
+    read as text so that type coercion is explicit afterwards.
     """
-    schema = ", ".join(f"`{name}` STRING" for name, _ in RECORD_FIELDS) + f", `{_CORRUPT}` STRING"
-    return F.from_json(payload, schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    schema = "ARRAY<STRUCT<" + ", ".join(f"`{name}`: STRING" for name, _ in RECORD_FIELDS) + ">>"
+    found = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), schema, {"allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, found[0])
 
 
 def is_object(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
+    return parsed.isNotNull()
 
 
 def typed_field(parsed: Column, name: str, kind: str) -> Column:
     raw = parsed.getField(name)
     if kind == "string":
         return F.coalesce(raw, F.lit(""))
-    return F.coalesce(raw.try_cast(kind), F.lit(0).cast(kind))
+    number = to_double(raw, r"\s*") if kind == "double" else raw.try_cast(kind)
+    return F.coalesce(number, F.lit(0).cast(kind))
 
 
 # An ISO-8601 date-time after removing Z: date, optionally T or space and

@@ -43,9 +43,12 @@ def token_owners(users: DataFrame) -> DataFrame:
 def with_caller(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Requests with ``caller``: the user whose token equals the request's, or NULL.
 
-    Empty and NULL tokens never match.
+    Empty and NULL tokens never match; for the join they are replaced by values
+    of their own, which spreads these requests over all tasks.
     """
-    return requests.join(token_owners(users), "token", "left")
+    nobody = F.concat(F.lit("\x00"), F.hex(F.xxhash64("seq")))
+    keyed = requests.withColumn("_key", F.when(F.col("token") != "", F.col("token")).otherwise(nobody))
+    return keyed.join(token_owners(users).withColumnRenamed("token", "_key"), "_key", "left").drop("_key")
 
 
 def resolve_tokens(requests: DataFrame, users: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from accesslens.functions.numbers import to_double
 from accesslens.operators.neighbours import previous_values
 from accesslens.operators.snapshots import of_kind, parse_consumer_listings
 
@@ -42,9 +43,7 @@ MEMORY_UNITS = {"B": 1, "kB": 1000, "KiB": 1024, "MB": 10**6, "MiB": 2**20, "GB"
 
 
 def _percent(text: Column) -> Column:
-    # A cast alone would also take a type suffix, as in "5d".
-    number = F.regexp_extract(text, r"\A\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*%?\z", 1)
-    return number.try_cast("double")
+    return to_double(text, "%?")
 
 
 def clean_container_stats(stats: DataFrame) -> DataFrame:

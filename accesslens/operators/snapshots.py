@@ -164,8 +164,8 @@ def parse_consumer_listings(snapshots: DataFrame) -> DataFrame:
 def pivot_db_counters(snapshots: DataFrame, counters: dict[str, str] = DB_COUNTERS) -> DataFrame:
     """One wide row per run and time from counters read one per row.
 
-    The largest reading of a name at one time counts; a counter missing or
-    NULL at that time gives 0.  The pivot values are listed, so no extra
+    The largest reading of a name at one time counts; a counter missing, NULL or
+    without a whole part (NaN) at that time gives 0.  The pivot values are listed, so no extra
     pass is needed to find them.
     """
     wide = (of_kind(snapshots, "db_counter")
@@ -173,7 +173,7 @@ def pivot_db_counters(snapshots: DataFrame, counters: dict[str, str] = DB_COUNTE
     cols = []
     for name, col in counters.items():
         t = "double" if col == "qps" else "bigint"
-        cols.append(F.coalesce(F.col(f"`{name}`").cast(t), F.lit(0).cast(t)).alias(col))
+        cols.append(F.coalesce(F.col(f"`{name}`").try_cast(t), F.lit(0).cast(t)).alias(col))
     return wide.select("run_id", "timestamp", *cols)
 
 

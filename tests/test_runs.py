@@ -98,3 +98,13 @@ def test_last_before_is_bucket_independent(spark):
                for r in last_before(df, ["k"], ["seq"], "v", F.floor(F.col("seq") / F.lit(size))).collect()}
         assert got == {("a", 1): None, ("a", 2): None, ("a", 3): "x", ("a", 9): "x", ("a", 10): "y",
                        ("a", 30): "y", ("b", 4): None, ("b", 5): None}
+
+
+def test_percentages_with_a_type_suffix_are_no_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from accesslens.functions.numbers import to_double
+
+    want = {"5d%": None, "5%": 5.0, " 1.5e1": 15.0, "--": None, "": None, "1f": None, ".5%": 0.5, "5%%": None}
+    rows = spark.createDataFrame([(x,) for x in want], "x string").select("x", to_double(F.col("x"), "%?").alias("n")).collect()
+    assert {r.x: r.n for r in rows} == want

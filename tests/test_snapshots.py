@@ -113,3 +113,24 @@ def test_normalize_writes_every_table_as_its_query(spark):
         expected = build(snapshots)
         assert stored.count() == expected.count()
         assert stored.select(*expected.columns).exceptAll(expected).count() == 0
+
+
+def test_a_counter_that_is_not_a_number_gives_zero(spark):
+    from accesslens.operators.snapshots import DB_COUNTERS, pivot_db_counters
+
+    rows = [(1, "r", "custom", 5, "db_counter", name, float("nan")) for name in DB_COUNTERS]
+    found = pivot_db_counters(spark.createDataFrame(
+        rows, "snapshot_id long, run_id string, architecture string, timestamp long, kind string, text string, value double")).first()
+    assert [found[c] for n, c in DB_COUNTERS.items() if c != "qps"] == [0] * (len(DB_COUNTERS) - 1)
+
+
+def test_only_whole_json_objects_are_records(spark):
+    from pyspark.sql import functions as F
+
+    from accesslens.functions.json_records import parse_record
+
+    # Made-up payloads, most of them broken on purpose.
+    good = ['{"ts":"a"}', ' {"ts": "a", "more": {"x": [1]}} ', "{}"]
+    bad = ['{"ts":"a"} junk', '{"ts":"a"}{"ts":"b"}', '{"ts":"a"},{"ts":"b"}', "{'ts':'a'}", "null", "[]", '[{"ts":"a"}]', "1", "", None, '{"ts":"a"']
+    rows = spark.createDataFrame([(x,) for x in good + bad], "payload string").select("payload", parse_record(F.col("payload")).isNotNull().alias("ok"))
+    assert {r.payload for r in rows.collect() if r.ok} == set(good)
