@@ -16,11 +16,13 @@ from pyspark.sql import SparkSession
 from accesslens.operators.access_logs import parse_access_logs
 from accesslens.plans import ingest, panels, replay, runs, snapshots
 from accesslens.session import use_utc
+from accesslens.sources.log_table import compact_log_days
 from accesslens.sources.runs import read_run_table
 from accesslens.sources.streams import read_records_stream
 from accesslens.sources.tables import read_table
 from accesslens.sources.versioned import append_version, new_version
 from accesslens.streaming.ingest import ingest_stream
+from accesslens.streaming.log_files import ingest_log_files
 from accesslens.streaming.rollups import stream_minute_rollups
 
 
@@ -39,6 +41,14 @@ def ingest_streaming(spark: SparkSession, args) -> None:
                   console_rows=args.console_rows, tz=args.tz).awaitTermination()
 
 
+def ingest_files(spark: SparkSession, args) -> None:
+    ingest_log_files(spark, args.folder, args.table, args.quarantine, args.checkpoint, _trigger(args), args.max_files).awaitTermination()
+
+
+def compact_days(spark: SparkSession, args) -> None:
+    compact_log_days(spark, args.table).orderBy("day").show(10_000)
+
+
 def refresh_rollups(spark: SparkSession, args) -> None:
     days = args.days.split(",") if args.days else None
     ingest.rollup_tables_refresh(ingest.read_log_table(spark, args.table), args.out, days)
@@ -104,7 +114,19 @@ def _parser() -> argparse.ArgumentParser:
             s.add_argument("--out", required=True)
             s.add_argument("--lateness", default="1 minute")
 
-    s = job("refresh-rollups", refresh_rollups, "rebuild minute rollups from the log table")
+    s = job("ingest-files", ingest_files, "keep loading rotated log files as they appear")
+    s.add_argument("--folder", required=True, help="folder where log files appear")
+    s.add_argument("--table", required=True)
+    s.add_argument("--quarantine", required=True)
+    s.add_argument("--checkpoint", required=True)
+    s.add_argument("--max-files", type=int, default=None)
+    s.add_argument("--once", action="store_true", help="load what is there, then stop")
+    s.add_argument("--interval", default="1 minute")
+
+    s = job("compact-days", compact_days, "rewrite closed days of the log table into few files")
+    s.add_argument("--table", required=True)
+
+    s = job("refresh-rollups", refresh_rollups, "count minute rollups anew from the log table, in place")
     s.add_argument("--table", required=True)
     s.add_argument("--out", required=True)
     s.add_argument("--days", help="comma-separated dates to rebuild (default: all)")
