@@ -170,6 +170,23 @@ def sample_at_steps(samples: DataFrame, lookback_seconds: int = 300, step_second
         *cols, F.timestamp_micros("t").alias("ts"), "value")
 
 
+def minute_archive(samples: DataFrame, gauges: list[str] | tuple[str, ...], bucket_seconds: int = 3600) -> DataFrame:
+    """One row per series and minute with its extremes, mean, last value and counter increase.
+
+    Copies count once, NaN and NULL values not at all.  A counter's increase sums what
+    each sample of the minute rose by since the sample before it, also when that lies
+    in an earlier minute; after a drop, a restart from 0, that is the value itself.  So
+    increases of neighbouring minutes add up.  Gauges, named by metric, have none.
+    """
+    s = _with_neighbours(samples.filter(~F.isnan("value") & F.col("value").isNotNull()), bucket_seconds)
+    value, before = F.col("value"), F.col("prev_value")
+    rise = F.when(before.isNull(), 0.0).when(value < before, value).otherwise(value - before)
+    minute = F.timestamp_seconds(F.floor(F.col("us") / F.lit(60 * _US)) * 60).alias("timestamp")
+    return s.withColumn("rise", F.when(~F.col("metric").isin(list(gauges)), rise)).groupBy(*SERIES, minute).agg(
+        F.count("*").alias("sample_count"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.avg("value").alias("avg_value"), F.max_by("value", "us").alias("last_value"), F.sum("rise").alias("increase"))
+
+
 def divide_series(left: DataFrame, right: DataFrame, on: list[str] = ("labels", "ts")) -> DataFrame:
     """Match series one to one on labels and step and divide; unmatched drop out.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.operators import changes, entities
+from accesslens.operators import changes, duplicates, entities
 from accesslens.plans import replay
 from accesslens.session import new_work_path, use_utc
 from accesslens.sources.tables import read_table
@@ -163,3 +163,8 @@ def apply_api_requests(spark: SparkSession, base: str) -> DataFrame:
     return _apply(spark, "api-replay", replay.apply_api_requests(
         _t(spark, base, "api_requests"), _t(spark, base, "users"), _t(spark, base, "contacts"),
         _t(spark, base, "addresses")))
+
+
+def duplicate_contacts(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of each user's contacts that share email addresses or phone numbers."""
+    return duplicates.duplicate_contacts(_t(spark, base, "contacts"))

@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.operators.access_logs import LOG_COLUMNS, REJECT_COLUMNS, parse_records
+from accesslens.operators.access_logs import LOG_COLUMNS, parse_records
 from accesslens.operators.log_stats import interface_stats_1m, ip_stats_1m, web_log_stats_1m
 from accesslens.session import new_work_path
 from accesslens.sources.log_table import visible_rows
@@ -21,12 +21,9 @@ from accesslens.sources.versioned import append_version, new_version, read_lates
 ROLLUP_COLUMNS = ("rollup", "timestamp", "group_value", "request_count",
                   "avg_response_time", "min_response_time", "max_response_time")
 
-QUARANTINE_SCHEMA = "record_id long, line string, reject_reason string, ingest_batch string"
-
-
-def write_log_batch(parsed: DataFrame, table_path: str, quarantine_path: str, batch_id: str) -> None:
+def write_log_batch(parsed: DataFrame, table_path: str, quarantine_path: str, batch_id: str, raw: str = "line") -> None:
     """Append one batch of parsed records: accepted rows to the log table,
-    partitioned by request date, rejected rows to the quarantine.
+    partitioned by request date, rejected rows, with the ``raw`` record, to the quarantine.
 
     Rows are keyed by ``ingest_batch``; writing a batch again (a retry)
     adds a newer version of that batch, which readers use instead of the
@@ -38,7 +35,7 @@ def write_log_batch(parsed: DataFrame, table_path: str, quarantine_path: str, ba
     accepted = (tagged.filter(F.col("reject_reason").isNull())
                 .select(*LOG_COLUMNS, F.to_date("time").alias("date"), "ingest_batch")
                 .sortWithinPartitions("time"))
-    rejected = tagged.filter(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS, "ingest_batch")
+    rejected = tagged.filter(F.col("reject_reason").isNotNull()).select("record_id", raw, "reject_reason", "ingest_batch")
     append_version(accepted, table_path, ["date", "ingest_batch"], version)
     append_version(rejected, quarantine_path, ["ingest_batch"], version)
 
@@ -62,9 +59,10 @@ def read_log_table(spark, table_path: str) -> DataFrame:
     return visible_rows(spark, table_path).select(*LOG_COLUMNS)
 
 
-def read_quarantine(spark, quarantine_path: str) -> DataFrame:
+def read_quarantine(spark, quarantine_path: str, raw: str = "line") -> DataFrame:
     """The quarantine's rows (latest attempt of each batch)."""
-    return read_latest(spark, quarantine_path, ["ingest_batch"], QUARANTINE_SCHEMA).select(*REJECT_COLUMNS)
+    schema = f"record_id long, {raw} string, reject_reason string, ingest_batch string"
+    return read_latest(spark, quarantine_path, ["ingest_batch"], schema).drop("ingest_batch")
 
 
 def minute_rollups_long(logs: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.functions.sql_functions import register_sql_functions
 from accesslens.operators import access_logs as ops
-from accesslens.operators import log_stats, routes
+from accesslens.operators import log_stats, routes, visits
 from accesslens.plans import ingest
 from accesslens.session import new_work_path, use_utc
 from accesslens.sources.tables import read_table
+from accesslens.sources.versioned import append_version, read_latest
 
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
@@ -103,3 +104,11 @@ def route_daily_report(spark: SparkSession, base: str) -> DataFrame:
 def traffic_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Minutes in which a route's request count leaves its usual range."""
     return routes.traffic_anomalies(_logs(spark, base))
+
+
+def client_visits(spark: SparkSession, base: str) -> DataFrame:
+    """Write every client's visits as a table and return its rows."""
+    out = new_work_path(spark, "client-visits")
+    found = visits.client_visits(_logs(spark, base))
+    append_version(found, out)
+    return read_latest(spark, out, schema=", ".join(f"{f.name} {f.dataType.simpleString()}" for f in found.schema))

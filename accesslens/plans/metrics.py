@@ -9,6 +9,10 @@ from accesslens.operators import series
 from accesslens.plans import panels
 from accesslens.session import new_work_path, use_utc
 from accesslens.sources.tables import read_table
+from accesslens.sources.versioned import append_version, read_latest
+
+ARCHIVE_SCHEMA = ("metric string, labels string, timestamp timestamp, sample_count long, min_value double, max_value double, "
+                  "avg_value double, last_value double, increase double")
 
 
 def _samples(spark: SparkSession, base: str) -> DataFrame:
@@ -39,6 +43,23 @@ def gauge_last_value(spark: SparkSession, base: str) -> DataFrame:
     return series.last_not_nan(_samples(spark, base))
 
 
+def archive_samples(samples: DataFrame, path: str) -> None:
+    """Write the minute archive of ``samples`` as a new version of the table at ``path``."""
+    append_version(series.minute_archive(samples, panels.GAUGES), path)
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the latest archive at ``path``."""
+    return read_latest(spark, path, schema=ARCHIVE_SCHEMA)
+
+
+def metric_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Thin all samples to one row per series and minute; write the archive and return its rows."""
+    out = new_work_path(spark, "metric-archive")
+    archive_samples(_samples(spark, base), out)
+    return read_archive(spark, out)
+
+
 def _panel(name: str):
     def query(spark: SparkSession, base: str) -> DataFrame:
         return panels.PANELS[name](_samples(spark, base))

@@ -171,3 +171,16 @@ SELECT minute AS timestamp, route, CAST(c AS BIGINT) AS request_count, s / 60.0
        CASE WHEN 60 * q > s * s THEN (60 * c - s) / sqrt(CAST(60 * q - s * s AS DOUBLE)) END AS score
 FROM sums WHERE minute >= a + INTERVAL 60 MINUTE AND (60 * c - s) * (60 * c - s) > 9 * (60 * q - s * s)
 """
+
+# Visits by the gaps between a client's requests.
+CLIENT_VISITS_SQL = f"""
+WITH l AS MATERIALIZED ({PARSE_ACCESS_LOGS_SQL}),
+g AS (SELECT *, CASE WHEN time - lag(time) OVER c <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens FROM l
+      WINDOW c AS (PARTITION BY ip, user_agent ORDER BY time, record_id)),
+v AS (SELECT *, sum(opens) OVER (PARTITION BY ip, user_agent ORDER BY time, record_id ROWS UNBOUNDED PRECEDING) AS visit FROM g)
+SELECT ip, user_agent, min(time) AS start_time, max(time) AS end_time, count(*) AS request_count,
+       count(*) FILTER (WHERE response_code BETWEEN 400 AND 599) AS error_count, count(DISTINCT url) AS distinct_urls,
+       CAST(sum(response_byte) AS BIGINT) AS response_bytes,
+       first(url ORDER BY time, record_id) AS entry_url, last(url ORDER BY time, record_id) AS exit_url
+FROM v GROUP BY ip, user_agent, visit
+"""

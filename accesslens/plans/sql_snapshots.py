@@ -177,3 +177,13 @@ SELECT * FROM (
   FROM collector_snapshots WHERE kind = 'jmx') m
 WHERE metric IS NOT NULL
 """
+
+# Structured request records in the log table's columns, each once.
+JSON_LOG_INGEST_SQL = f"""
+SELECT DISTINCT f.record_id, t.ts AS time, remote_ip AS ip, http_method AS method, CAST(latency_us / 1000000 AS FLOAT) AS response_time,
+       url_path AS url, CASE WHEN url_query = '' THEN '-' ELSE url_query END AS param, http_version AS protocol,
+       response_status AS response_code, response_size AS response_byte, user_agent, date_trunc('second', received_at) AS ingestion_time
+FROM ({FLATTEN_LOG_RECORDS_SQL}) f JOIN ({CLEAN_TIMESTAMPS_SQL}) t USING (record_id) JOIN json_log_records r USING (record_id)
+WHERE t.ts IS NOT NULL AND strlen(remote_ip) <= 50 AND strlen(http_method) <= 10 AND strlen(url_path) <= 255
+      AND strlen(http_version) <= 10 AND strlen(user_agent) <= 255
+"""
