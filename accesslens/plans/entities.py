@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.operators import changes, duplicates, entities
+from accesslens.operators import change_feed, changes, duplicates, entities
 from accesslens.plans import replay
 from accesslens.session import new_work_path, use_utc
 from accesslens.sources.tables import read_table
-from accesslens.sources.versioned import append_version, new_version
+from accesslens.sources.versioned import append_version, new_version, read_latest
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -168,3 +168,12 @@ def apply_api_requests(spark: SparkSession, base: str) -> DataFrame:
 def duplicate_contacts(spark: SparkSession, base: str) -> DataFrame:
     """Groups of each user's contacts that share email addresses or phone numbers."""
     return duplicates.duplicate_contacts(_t(spark, base, "contacts"))
+
+
+def entity_change_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Replay the session log, write what it changed in the snapshots as a feed, and return the feed."""
+    before = {name: _t(spark, base, name) for name in change_feed.TABLES}
+    _, *after = replay.apply_api_requests(_t(spark, base, "session_requests"), *before.values())
+    out = new_work_path(spark, "entity-changes")
+    append_version(change_feed.change_feed(before, dict(zip(before, after))), out)
+    return read_latest(spark, out, schema=change_feed.SCHEMA)
