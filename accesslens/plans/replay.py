@@ -103,7 +103,10 @@ def apply_api_requests(requests: DataFrame, users: DataFrame, contacts: DataFram
         .when(a == "create_address", derived_uuid("address", F.col("seq"))))
     work_root(requests.sparkSession)
     reqs = distinct_requests(requests).withColumn("issued", issued).withColumn(
-        "bad", F.coalesce(F.size(failed_rules(a)) > 0, F.lit(False))).withColumn("ms", F.unix_millis("request_time")).checkpoint()
+        "bad", F.coalesce(F.size(failed_rules(a)) > 0, F.lit(False))).withColumn("ms", F.unix_millis("request_time"))
+    # Most requests name no contact or no address.  Values of their own spread them over all tasks of a join.
+    none = F.concat(F.lit("\x00"), F.hex(F.xxhash64("seq")))
+    reqs = reqs.withColumns({c: F.coalesce(c, none) for c in ("contact_id", "address_id")}).checkpoint()
 
     # Registrations: the first valid request for a free id wins.
     free = reqs.filter((a == "register") & ~F.col("bad")).join(users.select(F.col("id").alias("user_id")), "user_id", "left_anti")
