@@ -5,6 +5,7 @@ Users, tokens, passwords and contacts below are made up for the tests.
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from accesslens.operators import changes, entities
@@ -79,6 +80,37 @@ def test_search_pages(spark):
     assert ids == sorted(ids) and len(set(ids)) == 12
 
 
+def joined_rows(df):
+    """The most rows that one join of an executed plan has put out."""
+    def most(node):
+        own = node.metrics().apply("numOutputRows").value() if "Join" in node.nodeName() else 0
+        return max([own] + [most(node.children().apply(i)) for i in range(node.children().size())])
+
+    return most(df._jdf.queryExecution().executedPlan())
+
+
+@pytest.fixture
+def plain_plans(spark):
+    """Plans that are not replaced while they run, so that their row counts can be read."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_pages_of_equal_searches_are_matched_once(spark, monkeypatch, plain_plans):
+    monkeypatch.setattr(entities, "OWNER_BLOCK", 40)
+    users, contacts, _ = state(spark)
+    contacts = spark.createDataFrame([(cid(i), f"Ann{i}", None, "a@x.io", "1", "u1", 1, 1) for i in range(250)], contacts.schema)
+    r = reqs(spark, [(i, "search_contacts", dict(token=TOK1, name="Ann", size="30", page=str(i))) for i in range(1, 41)])
+    found = entities.contact_search_pages(r, users, contacts)
+    pages = {x["seq"]: x for x in found.collect()}
+    for i in range(1, 41):
+        assert pages[i]["contact_ids"] == [cid(k) for k in range(250)][(i - 1) * 30:i * 30]
+        assert (pages[i]["total_item"], pages[i]["total_page"]) == (250, 9)
+    # Not 40 searches times 250 contacts.
+    assert joined_rows(found) <= 250
+
+
 def test_like_treats_backslash_literally(spark):
     users, contacts, _ = state(spark)
     contacts = contacts.union(spark.createDataFrame(
