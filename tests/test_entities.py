@@ -111,6 +111,17 @@ def test_pages_of_equal_searches_are_matched_once(spark, monkeypatch, plain_plan
     assert joined_rows(found) <= 250
 
 
+def test_equal_searches_are_matched_once(spark, plain_plans):
+    users, contacts, _ = state(spark)
+    r = reqs(spark, [(i, "search_contacts", dict(token=TOK1, name="Ann")) for i in range(40)])
+    r = r.withColumn("seq", F.nullif(F.col("seq"), F.lit(0).cast("long")))
+    found = entities.search_contacts(r, users, contacts)
+    rows = [(x["seq"], x["contact_id"]) for x in found.collect()]
+    assert len(rows) == len(set(rows)) == 40 * 11
+    assert {x for x, _ in rows} == {None, *range(1, 40)}
+    assert joined_rows(found) <= 40
+
+
 def test_like_treats_backslash_literally(spark):
     users, contacts, _ = state(spark)
     contacts = contacts.union(spark.createDataFrame(
