@@ -10,6 +10,8 @@ written again after a failure, its newer attempt still takes their place.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,8 @@ SCHEMA = ("record_id long, time timestamp, ip string, method string, response_ti
           "response_code int, response_byte int, user_agent string, ingestion_time timestamp, source_batch string, "
           f"date date, ingest_batch string, {VERSION} string")
 COMMITS = f"compaction string, date date, source_batch string, {VERSION} string"
-#: Rows of a compacted file, about 256 MB of them.
-FILE_ROWS = 5_000_000
+#: Rows of a compacted file, about 100 MB of them. One task sorts them by time, for which they take about 600 MB of memory.
+FILE_ROWS = 2_000_000
 
 
 def _commits(spark: SparkSession, path: str) -> DataFrame:
@@ -41,7 +43,9 @@ def visible_rows(spark: SparkSession, path: str) -> DataFrame:
     """Every row of the log table once, with its storage columns and ``file``.
 
     Which files count follows from folder names and commit records alone, so
-    the joins' small sides have one row per date and batch.
+    the joins' small sides have one row per date and batch.  Each stands for at
+    least one file, and the driver lists those anyway; so the last join can
+    broadcast them and leaves the table's rows where they are read.
     """
     table = spark.read.schema(SCHEMA).parquet(path)
     commits = _commits(spark, path)
@@ -54,7 +58,7 @@ def visible_rows(spark: SparkSession, path: str) -> DataFrame:
     plain = own.join(newest, ["source_batch", VERSION], "left_semi").join(commits, ["date", "source_batch", VERSION], "left_anti").select(
         "date", F.col("source_batch").alias("ingest_batch"), VERSION, F.lit("").alias("source_batch"))
     rows = table.select("*", F.col("_metadata.file_path").alias("file")).withColumn("source_batch", F.coalesce("source_batch", F.lit("")))
-    return rows.join(kept.unionByName(plain), ["date", "ingest_batch", VERSION, "source_batch"], "left_semi")
+    return rows.join(F.broadcast(kept.unionByName(plain)), ["date", "ingest_batch", VERSION, "source_batch"], "left_semi")
 
 
 def _files(rows: DataFrame) -> DataFrame:
@@ -78,11 +82,13 @@ def compact_log_days(spark: SparkSession, path: str) -> DataFrame:
     todo = {d.date: d for d in days if d.closed and d.files > d.wanted}
     if todo:
         name = new_version()
-        plan = spark.createDataFrame([(d.date, d.wanted) for d in todo.values()], "date date, wanted int")
+        firsts = accumulate((d.wanted for d in todo.values()), initial=0)
+        plan = spark.createDataFrame([(d.date, d.wanted, first) for d, first in zip(todo.values(), firsts)], "date date, wanted int, first int")
         source = F.when(F.col("source_batch") == "", F.col("ingest_batch")).otherwise(F.col("source_batch"))
         chosen = rows.filter(F.col("date").isin(list(todo))).withColumn("source_batch", source)
-        dealt = chosen.join(F.broadcast(plan), "date").withColumn("deal", F.pmod(F.xxhash64("record_id"), "wanted"))
-        dealt = dealt.repartition(sum(d.wanted for d in todo.values()), "date", "deal").sortWithinPartitions("date", "time")
+        # Every file has a task of its own; dealt by hash, one task could get several days.
+        file = (F.col("first") + F.pmod(F.xxhash64("record_id"), "wanted")).cast("int")
+        dealt = chosen.join(F.broadcast(plan), "date").repartitionById(sum(d.wanted for d in todo.values()), file).sortWithinPartitions("date", "time")
         append_version(dealt.select(*LOG_COLUMNS, "source_batch", "date", F.lit(name).alias("ingest_batch")), path, ["date", "ingest_batch"], name)
         written = spark.read.schema(SCHEMA).parquet(path).filter(F.col("ingest_batch") == name)
         found = {r.date: r["count"] for r in written.groupBy("date").count().collect()}

@@ -47,6 +47,19 @@ def test_compaction_keeps_every_row_and_later_rows_are_added(spark, parsed, monk
     assert _same(spark, root, parsed)
 
 
+def test_each_compacted_file_has_a_task_of_its_own(spark, parsed, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _ingest(parsed, root, 2)
+    monkeypatch.setattr(log_table, "FILE_ROWS", 100)
+    report = log_table.compact_log_days(spark, f"{root}/logs").collect()
+    assert max(r.files_after for r in report) > 1
+    files = [r.file for r in log_table.visible_rows(spark, f"{root}/logs").filter("source_batch != ''").select("file").distinct().collect()]
+    # Spark names a file after the task that wrote it: part-00012-...
+    tasks = {file.rsplit("/", 1)[1].split("-")[1] for file in files}
+    assert len(tasks) == len(files) == sum(r.files_after for r in report if r.compacted)
+    assert _same(spark, root, parsed)
+
+
 def test_a_run_that_breaks_off_before_its_commit_changes_nothing(spark, parsed, monkeypatch):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _ingest(parsed, root, 2)
