@@ -23,8 +23,8 @@ STEP = 1 << 15
 
 
 def signature(values: np.ndarray) -> bytes:
-    """The bitmap of a set of 64-bit hashes, with at least four bits for each element."""
-    n = max(BITS, 1 << (4 * len(values) - 1).bit_length() if len(values) else 0)
+    """The bitmap of a set of 64-bit hashes, with at least two bits for each element."""
+    n = max(BITS, 1 << (2 * len(values) - 1).bit_length() if len(values) else 0)
     bits = np.zeros(n, np.uint8)
     bits[(values % np.uint64(n)).astype(np.int64)] = 1
     return np.packbits(bits).tobytes()

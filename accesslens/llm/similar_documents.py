@@ -36,7 +36,7 @@ from accesslens.llm.shingles import shingle_sets
 from accesslens.llm.signature_tree import (
     bitmap_rows, may_be_similar, signature, similar_pairs, still_similar, tree, tree_level,
 )
-from accesslens.llm.storage import hashed_slot, in_filter, slot_filter, sorted_groups, stored
+from accesslens.llm.storage import hashed_slot, in_filter, passing_tables, slot_filter, sorted_groups, stored
 from accesslens.llm.words import run_hashes, slices
 from accesslens.sources.tables import read_table
 
@@ -133,9 +133,6 @@ def _possible(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, docs: DataFrame, signatures: DataFrame) -> DataFrame:
     """Links (``a``, ``b``), as documents, of those ``pairs`` of fingerprints that are similar enough."""
-    wanted = pairs.select(F.explode(F.array("p", "q")).alias("print")).distinct()
-    sets = _sets(docs, stored(signatures.select("print", "doc_id").join(wanted, "print"), "shingle-wanted"))
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -146,9 +143,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, signatures: DataFrame) -> DataF
                 keep.append(100 * common >= PERCENT * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    side = lambda name, doc, value: sets.select(F.col("print").alias(name), F.col("doc_id").alias(doc), F.col("shingles").alias(value))
-    both = pairs.join(side("p", "a", "x"), "p").join(side("q", "b", "y"), "q").select("a", "b", "x", "y")
-    return stored(both.mapInArrow(compare, "a long, b long"), "shingle-links")
+    with passing_tables(docs.sparkSession):
+        wanted = pairs.select(F.explode(F.array("p", "q")).alias("print")).distinct()
+        sets = _sets(docs, stored(signatures.select("print", "doc_id").join(wanted, "print"), "shingle-wanted"))
+        side = lambda name, doc, value: sets.select(F.col("print").alias(name), F.col("doc_id").alias(doc), F.col("shingles").alias(value))
+        both = pairs.join(side("p", "a", "x"), "p").join(side("q", "b", "y"), "q").select("a", "b", "x", "y")
+        return stored(both.mapInArrow(compare, "a long, b long"), "shingle-links", result=True)
 
 
 def _members_apart(keys: DataFrame, groups: DataFrame) -> DataFrame:
@@ -235,29 +235,39 @@ def _all_links(links: DataFrame, keys: DataFrame, docs: DataFrame, signatures: D
         partners *= MORE_PARTNERS
 
 
+def _candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Each document's size and fingerprint; each fingerprint's first document; shared keys; signatures of sets with such keys."""
+    with passing_tables(docs.sparkSession):
+        described = _documents(docs)
+        first = described.filter("print IS NOT NULL").groupBy("print").agg(
+            F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bitmap").alias("bitmap"))
+        keys = described.select("print", F.explode("keys").alias("key"))
+        shared = stored(keys.groupBy("key").agg(F.min("print").alias("leader"), F.max("print").alias("high"))
+                        .filter("leader != high").select("key", "leader"), "shingle-keys-shared")
+        keys = stored(keys.join(shared, "key").distinct(), "shingle-candidates", result=True)
+        signatures = stored(first.join(keys.select("print").distinct(), "print"), "shingle-signatures", result=True)
+        described = stored(described.select("doc_id", "n_shingles", "print"), "shingle-counts", result=True)
+    first = described.filter("print IS NOT NULL").groupBy("print").agg(F.min("doc_id").alias("doc_id"))
+    return described, first, keys, signatures
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """(``doc_id``, ``n_shingles``, ``component_id``) for every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` reachable by links.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = _documents(docs)
-    first = described.filter("print IS NOT NULL").groupBy("print").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bitmap").alias("bitmap"))
-    keys = described.select("print", F.explode("keys").alias("key"))
-    shared = stored(keys.groupBy("key").agg(F.min("print").alias("leader"), F.max("print").alias("high"))
-                    .filter("leader != high").select("key", "leader"), "shingle-keys-shared")
-    keys = stored(keys.join(shared, "key").distinct(), "shingle-candidates")
-    signatures = stored(first.join(keys.select("print").distinct(), "print"), "shingle-signatures")
-    # Most members of a large group are similar to its leader.
-    leaders = (keys.filter("print != leader").groupBy("print", "leader").agg(F.count("*").alias("n"))
-               .groupBy("print").agg(F.max_by("leader", F.struct("n", "leader")).alias("q")).withColumnRenamed("print", "p"))
-    links = _verified(_possible(stored(leaders, "shingle-leaders"), signatures), docs, signatures)
-    found = components(_all_links(links, keys, docs, signatures))
-    groups = stored(first.join(found, F.col("doc_id") == F.col("node"), "left").select(
-        "print", F.coalesce("component", "doc_id").alias("component_id")), "shingle-components")
-    return described.join(groups, "print", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    with passing_tables(docs.sparkSession):
+        described, first, keys, signatures = _candidates(docs)
+        # Most members of a large group are similar to its leader.
+        leaders = (keys.filter("print != leader").groupBy("print", "leader").agg(F.count("*").alias("n"))
+                   .groupBy("print").agg(F.max_by("leader", F.struct("n", "leader")).alias("q")).withColumnRenamed("print", "p"))
+        links = _verified(_possible(stored(leaders, "shingle-leaders"), signatures), docs, signatures)
+        found = components(_all_links(links, keys, docs, signatures))
+        groups = stored(first.join(found, F.col("doc_id") == F.col("node"), "left").select(
+            "print", F.coalesce("component", "doc_id").alias("component_id")), "shingle-components")
+        return stored(described.join(groups, "print", "left").select(
+            "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")), "similar-documents", result=True)
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:

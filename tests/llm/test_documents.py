@@ -82,6 +82,15 @@ def test_chain_of_similar_documents_takes_several_rounds(spark, monkeypatch):
     assert {r.component_id for r in similar_documents.similar_documents(docs).collect()} == {0}
 
 
+def test_working_tables_of_similar_documents_are_deleted(spark, docs):
+    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    tables = lambda: set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    before = tables()
+    found = similar_documents.similar_documents(docs)
+    assert [name.rsplit("-", 1)[0] for name in tables() - before] == ["similar-documents"]
+    assert found.count() == docs.count()
+
+
 def test_repeated_passages_match_all_runs(docs, rows):
     first, expected = {}, {}
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):
