@@ -270,6 +270,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")), "similar-documents", result=True)
 
 
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` whose ``key`` is not among ``keys``, both of LONGs.
+
+    The keys travel as a bit each, in words of 64 neighbours, so that the rows with their texts stay where they are.
+    """
+    words = keys.distinct().groupBy(F.shiftright("key", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(key & 63 AS INT))")).alias("bits"))
+    marked = rows.join(F.broadcast(words), F.shiftright(rows["key"], 6) == words["word"], "left")
+    return marked.filter("bits IS NULL OR shiftrightunsigned(bits, CAST(key & 63 AS INT)) & 1 = 0").select(*rows.columns)
+
+
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates: that with the smallest ``doc_id``, null last.
 
@@ -282,7 +293,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     named = members.join(rows.select("key", F.col("row.doc_id").alias("doc_id")), "key")
     first = named.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("first"))
     others = members.select("key").join(first.select(F.col("first.key").alias("key")), "key", "left_anti")
-    return rows.join(others, "key", "left_anti").select(*[F.col("row")[c].alias(c) for c in docs.columns])
+    return _without(rows, others).select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:

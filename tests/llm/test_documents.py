@@ -91,6 +91,18 @@ def test_working_tables_of_similar_documents_are_deleted(spark, docs):
     assert found.count() == docs.count()
 
 
+def test_texts_stay_in_place_when_copies_are_dropped(spark, docs):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = similar_documents.one_of_each(docs)._jdf.queryExecution().optimizedPlan().toString()
+        rows = spark.range(-70, 200).selectExpr("id AS key", "'x' AS text")
+        left = similar_documents._without(rows, rows.filter("key % 3 = 0 OR key = 63 OR key = -1").select("key"))
+        assert sorted(r.key for r in left.collect()) == [i for i in range(-70, 200) if i % 3 and i not in (63, -1)]
+        assert "strategy=broadcast" in plan.split("Join", 2)[1]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_repeated_passages_match_all_runs(docs, rows):
     first, expected = {}, {}
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):
